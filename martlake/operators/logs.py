@@ -81,13 +81,22 @@ def start_log(lines: DataFrame) -> DataFrame:
 
 
 def _envelopes(lines: DataFrame) -> DataFrame:
-    """Accepted event lines with server time, parsed body variant ``v`` and common fields."""
+    """Accepted event lines with server time, parsed body variant ``v``, event texts and common fields.
+
+    ``et_text`` holds each ``et`` element as compact JSON in its original key
+    order; the variant ``v`` answers every typed question about the body.
+    """
     line = F.col("line")
     common = [J.string_or_empty(F.col("v"), "cm", key).alias(name) for key, name in COMMON_FIELDS]
+    body = T.event_body(line)
     return (
         lines.where(T.is_valid_event(line))
-        .select("line_id", "dt", T.server_time(line).alias("server_time"), J.parse(T.event_body(line)).alias("v"))
-        .select("line_id", "dt", "server_time", "v", *common)
+        .select(
+            "line_id", "dt", T.server_time(line).alias("server_time"),
+            J.parse(body).alias("v"),
+            F.from_json(body, "et array<string>").getField("et").alias("et_text"),
+        )
+        .select("line_id", "dt", "server_time", "v", "et_text", *common)
     )
 
 
@@ -98,7 +107,7 @@ def _event_array(v: Column) -> Column:
 def event_envelopes(lines: DataFrame) -> DataFrame:
     """Per accepted event line: server time, the 17 common fields ('' when absent) and its event count."""
     common = [name for _, name in COMMON_FIELDS]
-    return _envelopes(lines).select(
+    return _envelopes(lines).drop("et_text").select(
         "line_id", "dt", "server_time", *common,
         F.coalesce(F.array_size(_event_array(F.col("v"))), F.lit(0)).alias("n_events"),
     )
@@ -115,15 +124,18 @@ def _events(lines: DataFrame) -> DataFrame:
     exploded = env.select(
         "*", F.posexplode(_event_array(F.col("v"))).alias("pos", "ev")
     ).drop("v")
-    return exploded.where(_well_formed(F.col("ev"))).withColumn(
-        "event_name", J.text_value(F.col("ev"), "en")
+    return (
+        exploded.where(_well_formed(F.col("ev")))
+        .withColumn("event_name", J.text_value(F.col("ev"), "en"))
+        .withColumn("event_json", F.coalesce(F.get(F.col("et_text"), F.col("pos")), F.to_json("ev")))
+        .drop("et_text")
     )
 
 
 def explode_events(lines: DataFrame) -> DataFrame:
     """One row per well-formed event: line, 0-based position in ``et``, name and JSON."""
     return _events(lines).select(
-        "line_id", F.col("pos").cast("int").alias("pos"), "event_name", F.to_json("ev").alias("event_json")
+        "line_id", F.col("pos").cast("int").alias("pos"), "event_name", "event_json"
     )
 
 
@@ -132,7 +144,7 @@ def base_event_log(lines: DataFrame) -> DataFrame:
     common = [name for _, name in COMMON_FIELDS]
     return _events(lines).select(
         "line_id", F.col("pos").cast("int").alias("pos"), *common,
-        "event_name", F.to_json("ev").alias("event_json"), "server_time", "dt",
+        "event_name", "event_json", "server_time", "dt",
     )
 
 
