@@ -21,33 +21,37 @@ EVENT = "event"
 REASONS: list[str] = ["start_not_braced", "event_parts", "event_time", "event_not_braced"]
 
 
-def control_trim(c: Column) -> Column:
-    """Trim leading and trailing characters at or below U+0020 (Java ``String.trim``)."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+# Possessive, anchored patterns: each check is one linear scan of the line, with no copies.
+_WS = r"[\x00-\x20]"
+_OPENS = r"^" + _WS + r"*+\{"
+_CLOSES = r"\}" + _WS + r"*+$"
+_TWO_PARTS = r"^[^|]*+\|[^|]++\|*+$"
+_TIME = r"^[0-9]{13}\|"
+_BODY_OPENS = r"^[0-9]{13}\|" + _WS + r"*+\{"
+_BODY_CLOSES = r"\}" + _WS + r"*+\|*+$"
 
 
 def is_braced(c: Column) -> Column:
-    t = control_trim(c)
-    return t.startswith("{") & t.endswith("}")
+    """Trimmed of characters at or below U+0020, the text begins with '{' and ends with '}'."""
+    return c.rlike(_OPENS) & c.rlike(_CLOSES)
 
 
 def topic(line: Column) -> Column:
     return F.when(line.contains(START), F.lit(START)).otherwise(F.lit(EVENT))
 
 
-def event_parts(line: Column) -> Column:
-    """The ``|``-separated parts of a line once its trailing pipes are dropped."""
-    return F.split(F.regexp_replace(line, r"\|+$", ""), r"\|", -1)
+def has_two_parts(line: Column) -> Column:
+    """Once trailing '|' are dropped, the line splits on '|' into exactly two parts."""
+    return line.rlike(_TWO_PARTS)
 
 
 def rejection_reason(line: Column) -> Column:
     """The first failed check of a line, or null when the line is accepted."""
-    parts = event_parts(line)
     return (
         F.when(line.contains(START), F.when(~is_braced(line), F.lit("start_not_braced")))
-        .when(F.size(parts) != 2, F.lit("event_parts"))
-        .when(~F.get(parts, 0).rlike(r"^[0-9]{13}$"), F.lit("event_time"))
-        .when(~is_braced(F.get(parts, 1)), F.lit("event_not_braced"))
+        .when(~has_two_parts(line), F.lit("event_parts"))
+        .when(~line.rlike(_TIME), F.lit("event_time"))
+        .when(~(line.rlike(_BODY_OPENS) & line.rlike(_BODY_CLOSES)), F.lit("event_not_braced"))
     )
 
 
@@ -56,20 +60,22 @@ def is_valid_start(line: Column) -> Column:
 
 
 def is_valid_event(line: Column) -> Column:
-    parts = event_parts(line)
     return (
         ~line.contains(START)
-        & (F.size(parts) == 2)
-        & F.get(parts, 0).rlike(r"^[0-9]{13}$")
-        & is_braced(F.get(parts, 1))
+        & has_two_parts(line)
+        & line.rlike(_BODY_OPENS)
+        & line.rlike(_BODY_CLOSES)
     )
 
 
 def server_time(line: Column) -> Column:
     """The 13-digit time prefix of an accepted event line."""
-    return F.get(event_parts(line), 0)
+    return F.substring_index(line, "|", 1)
 
 
 def event_body(line: Column) -> Column:
-    """The JSON body of an accepted event line (untrimmed; JSON white space is allowed)."""
-    return F.get(event_parts(line), 1)
+    """The JSON body of an accepted event line: after the first '|', without trailing '|'.
+
+    JSON white space around the object is left for the parser.
+    """
+    return F.rtrim(F.substring(line, F.instr(line, "|") + 1, 1 << 30), F.lit("|"))
