@@ -78,4 +78,4 @@ def event_body(line: Column) -> Column:
 
     JSON white space around the object is left for the parser.
     """
-    return F.rtrim(F.substring(line, F.instr(line, "|") + 1, 1 << 30), F.lit("|"))
+    return F.regexp_replace(F.substring(line, F.instr(line, "|") + 1, 1 << 30), r"\|+$", "")
