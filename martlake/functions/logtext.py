@@ -32,8 +32,12 @@ _BODY_CLOSES = r"\}" + _WS + r"*+\|*+$"
 
 
 def is_braced(c: Column) -> Column:
-    """Trimmed of characters at or below U+0020, the text begins with '{' and ends with '}'."""
-    return c.rlike(_OPENS) & c.rlike(_CLOSES)
+    """Trimmed of characters at or below U+0020, the text begins with '{' and ends with '}'.
+
+    Plain ``startswith``/``endswith`` answer the common case; the patterns only
+    run for text with surrounding white space or a failing check.
+    """
+    return (c.startswith("{") | c.rlike(_OPENS)) & (c.endswith("}") | c.rlike(_CLOSES))
 
 
 def topic(line: Column) -> Column:
@@ -45,13 +49,17 @@ def has_two_parts(line: Column) -> Column:
     return line.rlike(_TWO_PARTS)
 
 
+def _body_closes(line: Column) -> Column:
+    return line.endswith("}") | line.rlike(_BODY_CLOSES)
+
+
 def rejection_reason(line: Column) -> Column:
     """The first failed check of a line, or null when the line is accepted."""
     return (
         F.when(line.contains(START), F.when(~is_braced(line), F.lit("start_not_braced")))
         .when(~has_two_parts(line), F.lit("event_parts"))
         .when(~line.rlike(_TIME), F.lit("event_time"))
-        .when(~(line.rlike(_BODY_OPENS) & line.rlike(_BODY_CLOSES)), F.lit("event_not_braced"))
+        .when(~(line.rlike(_BODY_OPENS) & _body_closes(line)), F.lit("event_not_braced"))
     )
 
 
@@ -64,7 +72,7 @@ def is_valid_event(line: Column) -> Column:
         ~line.contains(START)
         & has_two_parts(line)
         & line.rlike(_BODY_OPENS)
-        & line.rlike(_BODY_CLOSES)
+        & _body_closes(line)
     )
 
 
