@@ -172,6 +172,66 @@ def streak_devices(start_rows: DataFrame, day: _dt.date) -> DataFrame:
     )
 
 
+def activity_reports(start_rows: DataFrame, day: _dt.date) -> DataFrame:
+    """All six single-day reports for ``day`` in one row, from one aggregation per device.
+
+    Each device's activity up to ``day`` folds into a few flags and bounds
+    (partial aggregation), and one global aggregate counts them: one shuffle
+    for what would otherwise be six.
+    """
+    mon, first = D.monday(day), D.month_start(day)
+    dt = F.col("dt")
+    w_first = day - _days(6)
+    bit = F.when(dt >= F.lit(w_first), F.expr(f"shiftleft(1, datediff(dt, DATE'{w_first.isoformat()}'))")).otherwise(0)
+    per_device = (
+        start_rows.where(dt <= F.lit(day))
+        .groupBy("mid_id")
+        .agg(
+            F.min("dt").alias("first"),
+            F.max("dt").alias("last"),
+            F.max(dt == F.lit(day)).alias("d"),
+            F.max(dt >= F.lit(mon)).alias("w0"),
+            F.max(dt >= F.lit(first)).alias("m"),
+            F.max(dt.between(F.lit(mon - _days(7)), F.lit(mon - _days(1)))).alias("w1"),
+            F.max(dt.between(F.lit(mon - _days(14)), F.lit(mon - _days(8)))).alias("w2"),
+            F.bit_or(bit).alias("mask"),
+        )
+    )
+    m = F.col("mask")
+    cut = F.lit(day - _days(7))
+    return per_device.agg(
+        F.count_if("d").alias("day_count"),
+        F.count_if("w0").alias("wk_count"),
+        F.count_if("m").alias("mn_count"),
+        F.count_if((F.col("first") == F.col("last")) & (F.col("last") <= cut)).alias("silent_count"),
+        F.count_if(F.col("last") <= cut).alias("churn_count"),
+        F.count_if(F.col("w0") & (F.col("first") < F.lit(mon)) & ~F.col("w1")).alias("back_count"),
+        F.count_if(F.col("w0") & F.col("w1") & F.col("w2")).alias("three_week_count"),
+        F.count_if(m.bitwiseAND(F.shiftright(m, 1)).bitwiseAND(F.shiftright(m, 2)) != 0).alias("streak_count"),
+    ).select(
+        F.lit(day).alias("dt"), "day_count", "wk_count", "mn_count",
+        F.lit("Y" if day.weekday() == 6 else "N").alias("is_weekend"),
+        F.lit("Y" if day == D.month_end(day) else "N").alias("is_monthend"),
+        "silent_count", "churn_count", "back_count", "three_week_count", "streak_count",
+    )
+
+
+def split_reports(combined: DataFrame, day: _dt.date) -> dict[str, DataFrame]:
+    """The six report tables, each in its own columns, from :func:`activity_reports`' row."""
+    mon, sun = D.monday(day), D.sunday(day)
+    return {
+        "active_devices": combined.select("dt", "day_count", "wk_count", "mn_count", "is_weekend", "is_monthend"),
+        "silent_devices": combined.select("dt", "silent_count"),
+        "churned_devices": combined.select("dt", "churn_count"),
+        "returning_devices": combined.select("dt", F.lit(D.span_label(mon, sun)).alias("wk_dt"), "back_count"),
+        "three_week_devices": combined.select(
+            "dt", F.lit(D.span_label(mon - _days(14), sun)).alias("wk_dt"),
+            F.col("three_week_count").alias("continuity_count")),
+        "streak_devices": combined.select(
+            "dt", F.lit(D.span_label(day - _days(6), day)).alias("wk_dt"), F.col("streak_count").alias("continuity_count")),
+    }
+
+
 # -- all-history backfills --------------------------------------------------------
 
 
@@ -186,22 +246,6 @@ def active_days(start_rows: DataFrame) -> DataFrame:
     return start_rows.select("mid_id", "dt").distinct()
 
 
-def _running(events: DataFrame, cal: DataFrame, name: str) -> DataFrame:
-    """Cumulative sum of +1/-1 ``delta`` events at ``day``, evaluated on every calendar day."""
-    # The global window runs over one row per calendar day, so its size is the
-    # length of the history in days, independent of the number of devices.
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = cal.select(F.col("dt").alias("day"), F.lit(0).cast("bigint").alias("delta"))
-    summed = (
-        days.unionByName(events.select("day", F.col("delta").cast("bigint")))
-        .groupBy("day").agg(F.sum("delta").alias("delta"))
-        .select("day", F.sum("delta").over(w).alias(name))
-    )
-    return cal.join(summed, cal["dt"] == summed["day"], "left").select(
-        "dt", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
-    )
-
-
 def _interval_events(spans: DataFrame) -> DataFrame:
     """(start, end) inclusive day spans -> +1 at start, -1 the day after end (end null = open)."""
     spans = spans.where(F.col("end").isNull() | (F.col("start") <= F.col("end")))
@@ -223,12 +267,9 @@ def active_devices_history(start_rows: DataFrame, cal: DataFrame) -> DataFrame:
     wk_spans = wk.select(F.col("first_in").alias("start"), F.date_add("period", 6).alias("end"))
     mn = _period_first_days(days, F.trunc("dt", "month"))
     mn_spans = mn.select(F.col("first_in").alias("start"), F.last_day("period").alias("end"))
-    wk_count = _running(_interval_events(wk_spans), cal, "wk_count")
-    mn_count = _running(_interval_events(mn_spans), cal, "mn_count")
+    periods = _running_many({"wk_count": _interval_events(wk_spans), "mn_count": _interval_events(mn_spans)}, cal)
     return (
-        cal.join(day_count, "dt", "left")
-        .join(wk_count, "dt")
-        .join(mn_count, "dt")
+        periods.join(day_count, "dt", "left")
         .select(
             "dt",
             F.coalesce("day_count", F.lit(0)).cast("bigint").alias("day_count"),
@@ -283,16 +324,35 @@ def retention_history(start_rows: DataFrame, cal: DataFrame) -> DataFrame:
         (F.col("w1") == F.date_sub("period", 7)) & (F.col("w2") == F.date_sub("period", 14))
     ).select(F.col("first_in").alias("start"), week_end.alias("end"))
 
-    out = cal
-    for name, ev in [
-        ("silent_count", _interval_events(silent)),
-        ("churn_count", _interval_events(churn)),
-        ("back_count", _interval_events(back)),
-        ("three_week_count", _interval_events(three)),
-        ("streak_count", streak_spans),
-    ]:
-        out = out.join(_running(ev, cal, name), "dt")
-    return out
+    streams = {
+        "silent_count": _interval_events(silent),
+        "churn_count": _interval_events(churn),
+        "back_count": _interval_events(back),
+        "three_week_count": _interval_events(three),
+        "streak_count": streak_spans,
+    }
+    return _running_many(streams, cal)
+
+
+def _running_many(streams: dict[str, DataFrame], cal: DataFrame) -> DataFrame:
+    """Running sums of several +1/-1 event streams at once: one shuffle, one window per stream name."""
+    tagged = None
+    for name, ev in streams.items():
+        part = ev.select(F.lit(name).alias("kind"), "day", F.col("delta").cast("bigint"))
+        zeros = cal.select(F.lit(name).alias("kind"), F.col("dt").alias("day"), F.lit(0).cast("bigint").alias("delta"))
+        part = part.unionByName(zeros)
+        tagged = part if tagged is None else tagged.unionByName(part)
+    w = Window.partitionBy("kind").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = (
+        tagged.groupBy("kind", "day").agg(F.sum("delta").alias("delta"))
+        .select("kind", "day", F.sum("delta").over(w).alias("n"))
+    )
+    wide = summed.groupBy("day").agg(
+        *[F.max(F.when(F.col("kind") == name, F.col("n"))).alias(name) for name in streams]
+    )
+    return cal.join(wide, cal["dt"] == wide["day"], "left").select(
+        "dt", *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in streams]
+    )
 
 
 def approx_active_devices(start_rows: DataFrame, cal: DataFrame, lg_k: int = 14) -> DataFrame:

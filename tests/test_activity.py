@@ -89,3 +89,17 @@ def test_approximate_counts_are_close(spark, small):
         # Exact counts include the null device; the estimate counts non-null devices only.
         for est, ex in ((r.dau_est, e.day_count), (r.wau_est, e.wk_count), (r.mau_est, e.mn_count)):
             assert abs(est - ex) <= max(1.0, 0.05 * ex)
+
+
+@pytest.mark.parametrize("which", ["small", "dirty"])
+def test_combined_reports_equal_single_reports(request, spark, which):
+    from martlake.plans.common import run_day, start_rows
+
+    tables = request.getfixturevalue(which)
+    d = run_day(spark, tables, None)
+    rows_ = start_rows(spark, tables, d)
+    combined = A.split_reports(A.activity_reports(rows_, d), d)
+    for name, single in [("active_devices", A.active_devices), ("silent_devices", A.silent_devices),
+                         ("churned_devices", A.churned_devices), ("returning_devices", A.returning_devices),
+                         ("three_week_devices", A.three_week_devices), ("streak_devices", A.streak_devices)]:
+        assert one(combined[name]) == one(single(rows_, d)), name
