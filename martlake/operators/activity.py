@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions import dates as D
+from martlake.session import materialize
 from martlake.schemas import COMMON_COLUMNS
 
 SUMMARY_COLUMNS = [c for c in COMMON_COLUMNS if c != "mid_id"]
@@ -236,14 +237,25 @@ def split_reports(combined: DataFrame, day: _dt.date) -> dict[str, DataFrame]:
 
 
 def calendar(lines: DataFrame) -> DataFrame:
-    """Every day from the earliest to the latest collection day, one row each."""
-    bounds = lines.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("dt"))
+    """Every day from the earliest to the latest collection day, one row each.
+
+    The two bounds come back to the driver as scalars, so the calendar is a
+    small range that never rescans the input.
+    """
+    lo, hi = lines.agg(F.min("dt"), F.max("dt")).first()
+    spark = lines.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "dt date")
+    return spark.range((hi - lo).days + 1).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("dt"))
 
 
 def active_days(start_rows: DataFrame) -> DataFrame:
-    """Distinct (device, day) pairs: the activity calendar of every device."""
-    return start_rows.select("mid_id", "dt").distinct()
+    """Distinct (device, day) pairs: the activity calendar of every device.
+
+    Materialised once: the backfills read it in several branches, and it is
+    far smaller than the start lines it comes from.
+    """
+    return materialize(start_rows.select("mid_id", "dt").distinct())
 
 
 def _interval_events(spans: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution with
 # runtime broadcast conversion and skew splitting, and no web UI.
@@ -53,3 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/martlake/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where several branches of a plan read the same derived table, so the
+    input is scanned and parsed once; the checkpoint survives executor loss.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
