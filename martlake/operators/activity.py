@@ -397,3 +397,33 @@ def approx_active_devices(start_rows: DataFrame, cal: DataFrame, lg_k: int = 14)
             *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in ("dau_est", "wau_est", "mau_est")],
         )
     )
+
+
+def cohort_retention(start_rows: DataFrame) -> DataFrame:
+    """Weekly device cohorts: for each first-seen week and each later week, the cohort's active devices.
+
+    Works on distinct (device, week) pairs, so a busy device is one row per week.
+    """
+    weeks = start_rows.select("mid_id", D.week_monday(F.col("dt")).alias("week")).distinct()
+    first = weeks.groupBy("mid_id").agg(F.min("week").alias("cohort_week"))
+    joined = weeks.join(first, weeks["mid_id"].eqNullSafe(first["mid_id"])).select(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    )
+    counts = joined.groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active"))
+    sizes = counts.where(F.col("weeks_since") == 0).select("cohort_week", F.col("active").alias("cohort_size"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_since", "cohort_size", "active",
+        (F.col("active") / F.col("cohort_size")).cast("double").alias("retention"),
+    )
+
+
+def version_adoption(start_rows: DataFrame) -> DataFrame:
+    """Per day and app version: devices that started that version, and their share of the day's devices."""
+    per_version = (
+        start_rows.select("dt", "version_name", "mid_id").distinct()
+        .groupBy("dt", "version_name").agg(F.count(F.lit(1)).alias("devices"))
+    )
+    per_day = start_rows.select("dt", "mid_id").distinct().groupBy("dt").agg(F.count(F.lit(1)).alias("day_devices"))
+    return per_version.join(per_day, "dt").select(
+        "dt", "version_name", "devices", (F.col("devices") / F.col("day_devices")).cast("double").alias("share")
+    )

@@ -175,3 +175,12 @@ def event_detail(events: DataFrame, name: str) -> DataFrame:
 def event_log(lines: DataFrame, name: str) -> DataFrame:
     """A per-event detail table straight from raw lines."""
     return event_detail(_events(lines), name)
+
+
+def error_summary(errors: DataFrame) -> DataFrame:
+    """Per day and error brief: error events, distinct devices and distinct app versions reporting it."""
+    return errors.groupBy("dt", F.col("errorBrief").alias("error_brief")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.coalesce(F.col("mid_id"), F.lit(""))).alias("devices"),
+        F.count_distinct(F.col("version_name")).alias("versions"),
+    )

@@ -75,3 +75,13 @@ def retention_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_active_devices(start_rows(spark, tables_dir), A.calendar(lines(spark, tables_dir)))
+
+
+def device_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts by first-seen week, with the share of each cohort active in every later week."""
+    return A.cohort_retention(start_rows(spark, tables_dir))
+
+
+def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collected day and app version, the devices that started it and their share of the day."""
+    return A.version_adoption(start_rows(spark, tables_dir))

@@ -138,3 +138,19 @@ SELECT c.d AS dt,
   coalesce(back_count, 0)::BIGINT AS back_count, coalesce(three_week_count, 0)::BIGINT AS three_week_count,
   coalesce(streak_count, 0)::BIGINT AS streak_count
 FROM cal c LEFT JOIN counts USING (d) LEFT JOIN streaks USING (d)"""
+
+DEVICE_COHORT_RETENTION = f"""WITH {START_CTES},
+weeks AS (SELECT DISTINCT mid_id, CAST(date_trunc('week', dt) AS DATE) AS week FROM start_rows),
+firsts AS (SELECT mid_id, min(week) AS cohort_week FROM weeks GROUP BY mid_id),
+counts AS (
+  SELECT f.cohort_week, CAST((w.week - f.cohort_week) / 7 AS INTEGER) AS weeks_since, count(*)::BIGINT AS active
+  FROM weeks w JOIN firsts f ON w.mid_id IS NOT DISTINCT FROM f.mid_id GROUP BY ALL
+)
+SELECT c.cohort_week, c.weeks_since, s.active AS cohort_size, c.active, c.active / s.active AS retention
+FROM counts c JOIN counts s ON s.cohort_week = c.cohort_week AND s.weeks_since = 0"""
+
+VERSION_ADOPTION = f"""WITH {START_CTES},
+per_version AS (SELECT dt, version_name, count(*)::BIGINT AS devices
+                FROM (SELECT DISTINCT dt, version_name, mid_id FROM start_rows) GROUP BY ALL),
+per_day AS (SELECT dt, count(*) AS n FROM (SELECT DISTINCT dt, mid_id FROM start_rows) GROUP BY dt)
+SELECT v.dt, v.version_name, v.devices, v.devices / d.n AS share FROM per_version v JOIN per_day d USING (dt)"""

@@ -80,3 +80,8 @@ comment_log = _event_query("comment")
 favorites_log = _event_query("favorites")
 praise_log = _event_query("praise")
 error_log = _event_query("error")
+
+
+def daily_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App errors of every collected day by brief: events, devices and versions reporting it."""
+    return L.error_summary(L.event_log(lines(spark, tables_dir), "error"))

@@ -131,3 +131,11 @@ FROM events WHERE event_name = '{name}'"""
 
 
 EVENT_TABLES: dict[str, str] = {name: event_table(name) for name in EVENT_PAYLOADS}
+
+
+DAILY_ERROR_SUMMARY = f"""WITH {envelopes("TRUE")},
+errors AS (SELECT dt, json_extract_string(el, '$.kv.errorBrief') AS error_brief, mid_id, version_name
+           FROM events WHERE event_name = 'error')
+SELECT dt, error_brief, count(*)::BIGINT AS events, count(DISTINCT coalesce(mid_id, ''))::BIGINT AS devices,
+       count(DISTINCT version_name)::BIGINT AS versions
+FROM errors GROUP BY dt, error_brief"""
