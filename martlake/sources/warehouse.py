@@ -63,3 +63,18 @@ def upsert_by_key(spark: SparkSession, df: DataFrame, table: str, key: str) -> N
     windows neither duplicate nor lose report rows.
     """
     replace_partitions(df, table, key)
+
+
+def partition_values(spark: SparkSession, table: str, key: str) -> set[str]:
+    """Values of ``key`` for which ``table`` has a partition folder (a file-system listing, no scan)."""
+    if not table_exists(spark, table):
+        return set()
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = key + "="
+    return {
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    }
