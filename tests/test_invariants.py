@@ -51,3 +51,9 @@ def test_gmv_history_matches_daily(request, spark, which):
     hist = {r.dt: tuple(r) for r in SQ.gmv_history(spark, tables).collect()}
     for d in sorted(hist)[-3:]:
         assert [tuple(r) for r in SQ.daily_gmv(spark, tables, d).collect()] == [hist[d]]
+
+
+def test_day_without_actions_has_no_gmv_row(spark, small):
+    assert SQ.daily_gmv(spark, small, dt.date(2027, 3, 1)).count() == 0
+    conv = SQ.daily_conversion(spark, small, dt.date(2027, 3, 1)).collect()
+    assert len(conv) == 1 and conv[0].visitors == 0 and conv[0].order_ratio is None
