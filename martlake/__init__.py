@@ -9,5 +9,3 @@ Three data paths, all expressed as DataFrame plans:
 * ad clicks: a self-updating fraud blacklist, running counts, top ads per
   province and a per-minute trend, in batch and Structured Streaming form.
 """
-
-__all__ = ["schemas"]

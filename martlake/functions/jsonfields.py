@@ -15,16 +15,19 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def _path(keys: tuple[str, ...]) -> str:
+    """A variant path with every key quoted, e.g. ``$['cm']['mid']``."""
+    return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
+
+
 def field(v: Column, *keys: str) -> Column:
     """The variant at ``v.k1.k2...`` (null when any step is missing)."""
-    path = "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
-    return F.try_variant_get(v, path, "variant")
+    return F.try_variant_get(v, _path(keys), "variant")
 
 
 def text_value(v: Column, *keys: str) -> Column:
     """A field as text: strings as they are, other JSON values as their JSON text, null when missing or null."""
-    path = "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
-    return F.try_variant_get(v, path, "string")
+    return F.try_variant_get(v, _path(keys), "string")
 
 
 def is_string(v: Column) -> Column:
@@ -40,7 +43,3 @@ def string_or_empty(v: Column, *keys: str) -> Column:
 def int32_value(text: Column) -> Column:
     """An integer held as JSON number or digit string, within 32 bits; otherwise null."""
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
-
-
-def to_json_text(v: Column) -> Column:
-    return F.to_json(v)
