@@ -154,3 +154,12 @@ per_version AS (SELECT dt, version_name, count(*)::BIGINT AS devices
                 FROM (SELECT DISTINCT dt, version_name, mid_id FROM start_rows) GROUP BY ALL),
 per_day AS (SELECT dt, count(*) AS n FROM (SELECT DISTINCT dt, mid_id FROM start_rows) GROUP BY dt)
 SELECT v.dt, v.version_name, v.devices, v.devices / d.n AS share FROM per_version v JOIN per_day d USING (dt)"""
+
+NEW_DEVICES_STREAM = f"WITH {START_CTES} SELECT mid_id, min(dt) AS create_date FROM start_rows GROUP BY mid_id"
+
+DEVICE_ACTIVITY_DAILY = f"""
+WITH a AS ({ACTIVE_DEVICES}), s AS ({SILENT_DEVICES}), c AS ({CHURNED_DEVICES}), r AS ({RETURNING_DEVICES}),
+     t AS ({THREE_WEEK_DEVICES}), k AS ({STREAK_DEVICES})
+SELECT a.dt, a.day_count, a.wk_count, a.mn_count, a.is_weekend, a.is_monthend, s.silent_count, c.churn_count,
+       r.back_count, t.continuity_count AS three_week_count, k.continuity_count AS streak_count
+FROM a, s, c, r, t, k"""

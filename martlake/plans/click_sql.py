@@ -79,3 +79,5 @@ flag AS (
 SELECT click_date, province, ad_id, count(*)::BIGINT AS all_clicks, count(*) FILTER (WHERE kept)::BIGINT AS kept_clicks,
        count(*) FILTER (WHERE NOT kept)::BIGINT AS dropped_clicks
 FROM flag GROUP BY ALL"""
+
+AD_CLICK_REALTIME = ACCUMULATE_CLICKS

@@ -139,3 +139,22 @@ errors AS (SELECT dt, json_extract_string(el, '$.kv.errorBrief') AS error_brief,
 SELECT dt, error_brief, count(*)::BIGINT AS events, count(DISTINCT coalesce(mid_id, ''))::BIGINT AS devices,
        count(DISTINCT version_name)::BIGINT AS versions
 FROM errors GROUP BY dt, error_brief"""
+
+# Jobs and streams over the same rules.
+APP_LOG_INGEST = f"""WITH {JUDGED}
+SELECT line_id, dt, topic, reason IS NULL AS accepted, reason FROM judged WHERE dt = {RUN_DAY}"""
+
+_EVENT_NAME_LIST = ", ".join(f"('{n}')" for n in EVENT_PAYLOADS)
+EVENT_DETAIL_TABLES = f"""WITH {ENVELOPES},
+names(event_name) AS (VALUES {_EVENT_NAME_LIST})
+SELECT n.event_name, count(e.line_id)::BIGINT AS rows
+FROM names n LEFT JOIN events e ON e.event_name = n.event_name GROUP BY n.event_name"""
+
+OVERWRITE_PARTITIONS = START_LOG
+
+LOAD_RAW_LOGS = f"WITH {JUDGED} SELECT line_id, dt, topic, line FROM judged WHERE reason IS NULL"
+
+START_LOG_STREAM = f"WITH {START_CTES} SELECT * FROM start_rows"
+
+BASE_EVENT_LOG_STREAM = f"""WITH {envelopes("TRUE")}
+SELECT line_id, pos, {_COMMON_NAMES}, event_name, event_json, server_time, dt FROM events"""

@@ -141,3 +141,27 @@ REPURCHASE_RATE = _repurchase(
 REPURCHASE_HISTORY = _repurchase(
     "TRUE", f"strftime({_day('o.create_time')}, '%Y-%m')", f"last_day({_day('o.create_time')})"
 )
+
+# Jobs over the same definitions.
+LOAD_RAW_TABLES = EXTRACT_SKU_SNAPSHOT
+
+SHOP_DAILY_EXTRACT = f"""
+SELECT 'base_category1' AS table_name, {D} AS dt, (SELECT count(*) FROM base_category1)::BIGINT AS rows
+UNION ALL SELECT 'base_category2', {D}, (SELECT count(*) FROM base_category2)::BIGINT
+UNION ALL SELECT 'base_category3', {D}, (SELECT count(*) FROM base_category3)::BIGINT
+UNION ALL SELECT 'sku_info', {D}, (SELECT count(*) FROM sku_info)::BIGINT
+UNION ALL SELECT 'user_info', {D}, (SELECT count(*) FROM user_info)::BIGINT
+UNION ALL SELECT 'order_info', {D}, (SELECT count(*) FROM ({EXTRACT_CHANGED_ORDERS}))::BIGINT
+UNION ALL SELECT 'order_detail', {D}, (SELECT count(*) FROM ({EXTRACT_ORDER_LINES}))::BIGINT
+UNION ALL SELECT 'payment_info', {D}, (SELECT count(*) FROM ({EXTRACT_PAYMENTS}))::BIGINT"""
+
+SHOP_DAILY_REPORTS = DAILY_GMV
+
+
+
+def _recent_gmv(days_back: int) -> str:
+    return f"{_ALL_ACTIONS} SELECT * FROM ({_GMV}) WHERE dt BETWEEN {D} - {days_back} AND {D}"
+
+
+APPEND_REPORT = _recent_gmv(1)
+EXPORT_REPORTS_UPSERT = _recent_gmv(6)
