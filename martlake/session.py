@@ -55,11 +55,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/martlake/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used where several branches of a plan read the same derived table, so the
-    input is scanned and parsed once; the checkpoint survives executor loss.
+    input is scanned and parsed once.  The written table cuts the lineage and
+    survives executor loss; Parquet keeps it compact and columnar.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
