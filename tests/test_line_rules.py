@@ -7,7 +7,7 @@ import pytest
 from martlake.operators import logs as L
 
 
-def reference_reason(line: str):
+def rule_reason(line: str):
     """The rules as written: Java-style trim, substring routing, trailing pipes dropped before the split."""
     def trim(s: str) -> str:
         return s.strip("".join(chr(c) for c in range(0x21)))
@@ -66,7 +66,7 @@ def judged(spark):
 def test_reason_matches_rule(judged, i):
     line = LINES[i]
     r = judged[i]
-    assert r.reason == reference_reason(line), repr(line)
+    assert r.reason == rule_reason(line), repr(line)
     assert r.topic == ("start" if "start" in line else "event")
     assert r.accepted == (r.reason is None)
 
