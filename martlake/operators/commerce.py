@@ -194,10 +194,13 @@ def repurchase_counts(lines: DataFrame, skus: DataFrame, *period: str) -> DataFr
     extra grouping columns (the month, for a backfill).  Nulls group together.
     """
     s = skus.select(F.col("id").alias("sku_id"), "tm_id", "category1_id", "category1_name")
+    # Lines are counted per (user, SKU) before the dimension join, so a very
+    # popular SKU reaches the join as one row per buyer, not one per line.
+    per_sku = lines.groupBy(*period, "user_id", "sku_id").agg(F.count(F.lit(1)).alias("n"))
     per_user = (
-        lines.join(s, "sku_id", "left")
+        per_sku.join(s, "sku_id", "left")
         .groupBy(*period, "user_id", "tm_id", "category1_id", "category1_name")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     grouped = per_user.groupBy(*period, "tm_id", "category1_id", "category1_name").agg(
         F.count_if(F.col("n") >= 1).alias("buyers"),
