@@ -100,6 +100,24 @@ def apply_blacklist(
     return kept, bans
 
 
+def kept_counts(clicks: DataFrame, keys: list[str], threshold: int = C.BAN_THRESHOLD) -> DataFrame:
+    """Kept clicks counted by ``keys``, with the blacklist applied to pre-aggregated counts.
+
+    Clicks are first counted per (keys, user, batch), so the join with the
+    per-user ban table sees one row per user and 5-second batch instead of
+    one per click: a bot's burst of clicks collapses before the shuffle.
+    """
+    c = clicks if "batch_id" in clicks.columns else with_batch(clicks)
+    bans = ban_batches(c, threshold=threshold)
+    grain = list(dict.fromkeys([*keys, "user_id", "batch_id"]))
+    per_batch = c.groupBy(*grain).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_batch.join(bans, "user_id", "left")
+        .where(F.col("ban_batch").isNull() | (F.col("batch_id") <= F.col("ban_batch")))
+        .groupBy(*keys).agg(F.sum("n").alias("clicks"))
+    )
+
+
 def drop_blacklisted(clicks: DataFrame, threshold: int = C.BAN_THRESHOLD) -> DataFrame:
     return apply_blacklist(clicks, threshold=threshold)[0]
 
@@ -166,11 +184,16 @@ def approx_ad_reach(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def daily_ad_clicks(clicks: DataFrame, bans: DataFrame) -> DataFrame:
-    """Valid, kept and dropped clicks per day, province and ad, in one aggregation pass."""
+    """Valid, kept and dropped clicks per day, province and ad.
+
+    Clicks are counted per (day, province, ad, user, batch) before the join
+    with the ban table, then summed with and without the ban.
+    """
     c = clicks if "batch_id" in clicks.columns else with_batch(clicks)
-    flagged = c.join(bans, "user_id", "left").withColumn(
+    per_batch = c.groupBy("click_date", "province", "ad_id", "user_id", "batch_id").agg(F.count(F.lit(1)).alias("n"))
+    flagged = per_batch.join(bans, "user_id", "left").withColumn(
         "kept", F.col("ban_batch").isNull() | (F.col("batch_id") <= F.col("ban_batch"))
     )
     return flagged.groupBy("click_date", "province", "ad_id").agg(
-        F.count(F.lit(1)).alias("all_clicks"), F.count_if("kept").alias("kept_clicks")
+        F.sum("n").alias("all_clicks"), F.sum(F.when(F.col("kept"), F.col("n")).otherwise(0)).alias("kept_clicks")
     ).withColumn("dropped_clicks", F.col("all_clicks") - F.col("kept_clicks"))

@@ -86,3 +86,12 @@ def test_rejected_reasons(spark):
     reasons = {r.msg_id: r.reason for r in K.rejected_clicks(raw).collect()}
     assert reasons == {0: "null", 1: "fields", 2: "fields", 3: "time", 4: "time", 5: "user", 6: "ad"}
     assert K.read_clicks(raw).count() == 1
+
+
+def test_counts_from_batches_equal_counting_kept_rows(spark, dirty):
+    clicks = K.with_batch(K.read_clicks(spark.read.parquet(f"{dirty}/ad_click_lines.parquet")))
+    kept = K.drop_blacklisted(clicks)
+    for keys in (K.KEY, ["batch_id", *K.KEY], ["click_date", "province", "city", "ad_id"]):
+        got = sorted(map(tuple, K.kept_counts(clicks, keys).collect()))
+        want = sorted(map(tuple, kept.groupBy(*keys).count().collect()))
+        assert got == want, keys
