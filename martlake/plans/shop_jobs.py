@@ -12,13 +12,15 @@ from martlake.functions import dates as Dt
 from martlake.operators import commerce as B
 from martlake.operators import logs as L
 from martlake.plans import shop_queries as SQ
-from martlake.plans.common import day_lines, run_day
+from martlake.operators import activity as A
+from martlake.plans.common import day_lines, lines, run_day, start_rows
 from martlake.plans.log_jobs import _warehouse
 from martlake.schemas import EXTRACT_COLUMNS, SHOP_TABLES
 from martlake.sources import extract as X
 from martlake.sources import textfiles as TX
 from martlake.sources import warehouse as W
-from martlake.sources.tables import read_table
+from martlake.session import materialize
+from martlake.sources.tables import read_table, scan_partitions
 
 SHOP_TABLE_NAMES = ["base_category1", "base_category2", "base_category3", "sku_info", "user_info", "order_info",
                     "order_detail", "payment_info"]
@@ -156,9 +158,23 @@ EXPORT_SCHEMAS = {
 }
 
 
-def export_report(df: DataFrame, export_dir: str, name: str, day: _dt.date, null_marker: str = TX.DEFAULT_NULL) -> None:
-    """Upsert one report day into its export table: the day's text partition is replaced, other days stay."""
-    TX.write_text(df.where(F.col("dt") == F.lit(day)).drop("dt"), f"{export_dir}/{name}/dt={day.isoformat()}", null_marker)
+def export_days(
+    df: DataFrame, export_dir: str, name: str, days: list[_dt.date], null_marker: str = TX.DEFAULT_NULL
+) -> None:
+    """Upsert report rows keyed by ``dt`` for ``days``: those days' partitions are replaced, others stay.
+
+    Days with rows are written in one pass (dynamic partition overwrite); a
+    day without a row gets its partition replaced by an empty one.
+    """
+    table = f"{export_dir}/{name}"
+    rows = df.where(F.col("dt").isin(days))
+    (
+        TX.to_lines(rows, null_marker, keep=["dt"])
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").text(table)
+    )
+    present = {r.dt for r in rows.select("dt").distinct().collect()}
+    for day in sorted(set(days) - present):
+        TX.write_text(rows.limit(0).drop("dt"), f"{table}/dt={day.isoformat()}", null_marker)
 
 
 def read_export(spark: SparkSession, export_dir: str, name: str, null_marker: str = TX.DEFAULT_NULL) -> DataFrame:
@@ -167,19 +183,49 @@ def read_export(spark: SparkSession, export_dir: str, name: str, null_marker: st
     return TX.from_lines(lines, StructType.fromDDL(EXPORT_SCHEMAS[name]), null_marker, keep=["dt"])
 
 
+def window_reports(spark: SparkSession, tables_dir: str, first: _dt.date, last: _dt.date) -> dict[str, DataFrame]:
+    """The active-device, conversion and GMV reports for every day in ``[first, last]``, computed together.
+
+    Scans are bounded to the window (and the week and month it starts in):
+    orders and payments by their time ranges, logs by their day partitions.
+    """
+    n = (last - first).days + 1
+    cal = spark.range(n).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("dt"))
+    since = min(Dt.monday(first), Dt.month_start(first))
+    active = A.active_devices_history(start_rows(spark, tables_dir, last, since), cal)
+    t = {name: read_table(spark, tables_dir, name) for name in ("order_info", "payment_info")}
+    orders = B.orders_by_creation_day(t["order_info"].where(Dt.in_utc_days(F.col("create_time"), first, last)))
+    payments = B.payments_by_day(t["payment_info"].where(Dt.in_utc_days(F.col("payment_time"), first, last)))
+    comments = L.event_log(scan_partitions(lines(spark, tables_dir), first, last), "comment")
+    actions = B.user_action(orders, payments, comments)
+    per_day = actions.groupBy("dt").agg(
+        F.count_if(F.col("order_count") > 0).alias("orderers"), F.count_if(F.col("payment_count") > 0).alias("payers")
+    )
+    conversion = active.select("dt", F.col("day_count").alias("visitors")).join(per_day, "dt", "left").select(
+        "dt", "visitors",
+        F.coalesce("orderers", F.lit(0)).cast("bigint").alias("orderers"),
+        F.when(F.col("visitors") > 0, F.coalesce("orderers", F.lit(0)) / F.col("visitors")).cast("double").alias("order_ratio"),
+        F.coalesce("payers", F.lit(0)).cast("bigint").alias("payers"),
+        F.when(F.col("visitors") > 0, F.coalesce("payers", F.lit(0)) / F.col("visitors")).cast("double").alias("pay_ratio"),
+    )
+    return {"active_devices": active, "daily_conversion": conversion, "daily_gmv": B.daily_gmv(actions)}
+
+
 def export_reports_upsert(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, day: _dt.date | str | None = None
 ) -> DataFrame:
     """Upsert the active-device, conversion and GMV reports for D-6..D, then again for D-1 and D.
 
+    The three reports are computed once for the seven days and materialised;
+    each upsert replaces only its days' partitions of the export tables.
     Returns the GMV export table's final content, typed.
     """
     wh = _warehouse(spark, warehouse)
     d = run_day(spark, tables_dir, day)
     export_dir = f"{wh}/export"
-    days = [d - _dt.timedelta(days=i) for i in range(6, -1, -1)] + [d - _dt.timedelta(days=1), d]
-    for x in days:
-        export_report(SQ.active_day_count(spark, tables_dir, x), export_dir, "active_devices", x)
-        export_report(SQ.daily_conversion(spark, tables_dir, x), export_dir, "daily_conversion", x)
-        export_report(SQ.daily_gmv(spark, tables_dir, x), export_dir, "daily_gmv", x)
+    first = d - _dt.timedelta(days=6)
+    reports = {name: materialize(df, f"export-{name}") for name, df in window_reports(spark, tables_dir, first, d).items()}
+    for days in ([first + _dt.timedelta(days=i) for i in range(7)], [d - _dt.timedelta(days=1), d]):
+        for name, df in reports.items():
+            export_days(df, export_dir, name, days)
     return read_export(spark, export_dir, "daily_gmv").select("dt", "gmv_count", "gmv_amount", "payment_amount")
