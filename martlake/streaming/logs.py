@@ -24,35 +24,38 @@ def _file_sink(df: DataFrame, table: str, checkpoint: str, trigger: dict, *parti
     return w.trigger(**trigger).start()
 
 
-def _run_all(queries) -> None:
-    for q in queries:
+def load_raw_logs(stream: DataFrame, warehouse: str, trigger: dict | None = None, wait: bool = True):
+    """Load every collected line once into ``collected_lines``, partitioned by ``outcome`` and ``dt``.
+
+    One query reads each file once and its file sink commits each micro-batch
+    exactly once: ``outcome=start`` and ``outcome=event`` are the raw start and
+    event tables (accepted lines, unchanged), ``outcome=rejected`` the
+    quarantine with each line's reason.
+    """
+    judged = L.judge_lines(stream).select(
+        "line_id", "file_name", "line", "reason",
+        F.when(F.col("accepted"), F.col("topic")).otherwise(F.lit("rejected")).alias("outcome"),
+        "dt",
+    )
+    q = _file_sink(judged, f"{warehouse}/collected_lines", f"{warehouse}/_checkpoints/collected_lines",
+                   trigger or {"availableNow": True}, "outcome", "dt")
+    if wait:
         run_to_end(q)
+    return q
 
 
-def load_raw_logs(stream: DataFrame, warehouse: str, trigger: dict | None = None, wait: bool = True):
-    """Load accepted lines into ``raw_start_log`` and ``raw_event_log`` (partitioned by ``dt``) and
-    rejected lines into ``rejected_log_lines``, each file exactly once."""
-    trigger = trigger or {"availableNow": True}
-    judged = L.judge_lines(stream)
-    ok = F.col("accepted")
-    queries = [
-        _file_sink(judged.where(ok & (F.col("topic") == "start")).select("line_id", "file_name", "line", "dt"),
-                   f"{warehouse}/raw_start_log", f"{warehouse}/_checkpoints/raw_start_log", trigger, "dt"),
-        _file_sink(judged.where(ok & (F.col("topic") == "event")).select("line_id", "file_name", "line", "dt"),
-                   f"{warehouse}/raw_event_log", f"{warehouse}/_checkpoints/raw_event_log", trigger, "dt"),
-        _file_sink(judged.where(~ok).select("line_id", "file_name", "line", "topic", "reason", "dt"),
-                   f"{warehouse}/rejected_log_lines", f"{warehouse}/_checkpoints/rejected_log_lines", trigger, "dt"),
-    ]
-    if wait:
-        _run_all(queries)
-    return queries
+def collected_lines(spark: SparkSession, warehouse: str, outcome: str) -> DataFrame:
+    """One outcome of the loaded lines, read through the sink's commit log."""
+    return spark.read.parquet(f"{warehouse}/collected_lines").where(F.col("outcome") == F.lit(outcome))
 
 
 def raw_logs(spark: SparkSession, warehouse: str) -> DataFrame:
     """Both raw tables together: line_id, dt, topic and line."""
-    start = spark.read.parquet(f"{warehouse}/raw_start_log").select("line_id", "dt", F.lit("start").alias("topic"), "line")
-    event = spark.read.parquet(f"{warehouse}/raw_event_log").select("line_id", "dt", F.lit("event").alias("topic"), "line")
-    return start.unionByName(event)
+    return (
+        spark.read.parquet(f"{warehouse}/collected_lines")
+        .where(F.col("outcome").isin("start", "event"))
+        .select("line_id", "dt", F.col("outcome").alias("topic"), "line")
+    )
 
 
 def start_log_stream(stream: DataFrame, warehouse: str, trigger: dict | None = None, wait: bool = True):
