@@ -29,14 +29,44 @@ def _days(n: int) -> _dt.timedelta:
     return _dt.timedelta(days=n)
 
 
-def _distinct_sorted(c: str) -> Column:
-    """Distinct non-null values, sorted by code point and joined with '|'; '' when none."""
-    return F.array_join(F.array_sort(F.collect_set(c)), "|").alias(c)
+def device_sets(start_rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per device (and ``keys``) with each of the 16 other common fields as a sorted set.
+
+    Sets are arrays of distinct non-null values in code-point order; they
+    roll up exactly from days to weeks and months, unlike their joined text.
+    """
+    return start_rows.groupBy("mid_id", *keys).agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in SUMMARY_COLUMNS])
+
+
+def rollup_sets(day_sets: DataFrame, *keys: str) -> DataFrame:
+    """Merge per-day sets into one set per device (and ``keys``) over the days given."""
+    return day_sets.groupBy("mid_id", *keys).agg(
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in SUMMARY_COLUMNS]
+    )
+
+
+def joined_sets(sets: DataFrame) -> DataFrame:
+    """Sets as text: values joined with '|', '' for an empty set."""
+    return sets.withColumns({c: F.array_join(c, "|") for c in SUMMARY_COLUMNS})
 
 
 def device_summary(start_rows: DataFrame, *keys: str) -> DataFrame:
     """One row per device (and ``keys``) with the sorted distinct values of the 16 other common fields."""
-    return start_rows.groupBy("mid_id", *keys).agg(*[_distinct_sorted(c) for c in SUMMARY_COLUMNS])
+    return joined_sets(device_sets(start_rows, *keys))
+
+
+def week_of(sets: DataFrame, day: _dt.date) -> DataFrame:
+    """The device/week summary columns from per-device sets covering ``day``'s week up to ``day``."""
+    mon, sun = D.monday(day), D.sunday(day)
+    return joined_sets(sets).select(
+        "mid_id", *SUMMARY_COLUMNS,
+        F.lit(mon).alias("monday_date"), F.lit(sun).alias("sunday_date"),
+        F.lit(D.span_label(mon, sun)).alias("wk_dt"),
+    )
+
+
+def month_of(sets: DataFrame, day: _dt.date) -> DataFrame:
+    return joined_sets(sets).select("mid_id", *SUMMARY_COLUMNS, F.lit(D.month_label(day)).alias("mn"))
 
 
 def device_day(start_rows: DataFrame, day: _dt.date) -> DataFrame:
@@ -45,18 +75,13 @@ def device_day(start_rows: DataFrame, day: _dt.date) -> DataFrame:
 
 
 def device_week(start_rows: DataFrame, day: _dt.date) -> DataFrame:
-    mon, sun = D.monday(day), D.sunday(day)
-    rows = start_rows.where(F.col("dt").between(F.lit(mon), F.lit(day)))
-    return device_summary(rows).select(
-        "mid_id", *SUMMARY_COLUMNS,
-        F.lit(mon).alias("monday_date"), F.lit(sun).alias("sunday_date"),
-        F.lit(D.span_label(mon, sun)).alias("wk_dt"),
-    )
+    rows = start_rows.where(F.col("dt").between(F.lit(D.monday(day)), F.lit(day)))
+    return week_of(device_sets(rows), day)
 
 
 def device_month(start_rows: DataFrame, day: _dt.date) -> DataFrame:
     rows = start_rows.where(F.col("dt").between(F.lit(D.month_start(day)), F.lit(day)))
-    return device_summary(rows).select("mid_id", *SUMMARY_COLUMNS, F.lit(D.month_label(day)).alias("mn"))
+    return month_of(device_sets(rows), day)
 
 
 def device_day_history(start_rows: DataFrame) -> DataFrame:

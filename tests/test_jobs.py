@@ -6,7 +6,9 @@ from martlake.plans import activity_jobs, log_jobs, log_queries, shop_jobs, shop
 from martlake.sources import textfiles as TX
 
 
-def rows(df):
+def rows(df, columns=None):
+    if columns is not None:
+        df = df.select(*columns)
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
@@ -78,3 +80,18 @@ def test_text_round_trip_keeps_every_value(spark, tmp_path):
     df = spark.createDataFrame(data, schema)
     TX.write_text(df, str(tmp_path / "t"))
     assert rows(TX.read_text(spark, str(tmp_path / "t"), schema)) == rows(df)
+
+
+def test_week_and_month_roll_up_from_day_sets(spark, dirty, tmp_path):
+    from martlake.plans import activity_queries as Q
+
+    wh = str(tmp_path / "wh")
+    activity_jobs.device_activity_daily(spark, dirty, wh).collect()
+    week = spark.read.parquet(f"{wh}/device_week")
+    month = spark.read.parquet(f"{wh}/device_month")
+    day = spark.read.parquet(f"{wh}/device_day")
+    d = day.agg({"dt": "max"}).first()[0]
+    assert rows(week) == rows(Q.device_week(spark, dirty), week.columns)
+    assert rows(month) == rows(Q.device_month(spark, dirty), month.columns)
+    assert rows(day.where(day.dt == d)) == rows(Q.device_day(spark, dirty), day.columns)
+    assert rows(day) == rows(Q.device_day_history(spark, dirty), day.columns)
