@@ -3,6 +3,8 @@
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from martlake.operators import ads as K
 
 
@@ -95,3 +97,13 @@ def test_counts_from_batches_equal_counting_kept_rows(spark, dirty):
         got = sorted(map(tuple, K.kept_counts(clicks, keys).collect()))
         want = sorted(map(tuple, kept.groupBy(*keys).count().collect()))
         assert got == want, keys
+
+
+def test_approximate_reach_is_close(spark, dirty):
+    clicks = K.read_clicks(spark.read.parquet(f"{dirty}/ad_click_lines.parquet"))
+    per_key = clicks.groupBy("click_date", "ad_id").agg(F.count_distinct("user_id").alias("n"))
+    exact = {(r.click_date, r.ad_id): r.n for r in per_key.collect()}
+    est = {(r.click_date, r.ad_id): r.users_est for r in K.approx_ad_reach(clicks).collect()}
+    assert est.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(est[k] - n) <= max(1.0, 0.05 * n), k
