@@ -28,8 +28,11 @@ def runnable() -> dict:
     found = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and params[:2] == ["spark", "tables_dir"] and fn.__module__ == mod.__name__:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if (not name.startswith("_") and names[:2] == ["spark", "tables_dir"] and optional_rest
+                    and fn.__module__ == mod.__name__):
                 found[name] = fn
     return found
 

@@ -131,7 +131,7 @@ def shop_daily_reports(
 
     gmv = B.daily_gmv(W.read_table(spark, f"{wh}/dws_user_action").where(F.col("dt") == F.lit(d)))
     W.replace_partition(gmv, f"{wh}/ads_gmv", dt=d)
-    month_lines = SQ._lines_created_between(spark, tables_dir, Dt.month_start(d), d)
+    month_lines = SQ.order_lines_created_between(spark, tables_dir, Dt.month_start(d), d)
     repurchase = B.repurchase_rate(month_lines, dwd("dwd_sku_info"), d)
     W.replace_partition(repurchase, f"{wh}/ads_repurchase", stat_date=d)
     stored = W.read_table(spark, f"{wh}/ads_gmv").where(F.col("dt") == F.lit(d))

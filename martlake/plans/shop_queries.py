@@ -108,7 +108,9 @@ def sale_detail(spark: SparkSession, tables_dir: str, day: _dt.date | str | None
     return B.sale_detail(lines_of_day, _t(spark, tables_dir, "user_info"), _sku_dim(spark, tables_dir, d), d)
 
 
-def _lines_created_between(spark: SparkSession, tables_dir: str, first: _dt.date | None, last: _dt.date | None) -> DataFrame:
+def order_lines_created_between(
+    spark: SparkSession, tables_dir: str, first: _dt.date | None, last: _dt.date | None
+) -> DataFrame:
     """Order lines with the order's user and UTC creation day, for orders created in ``[first, last]``."""
     orders = _t(spark, tables_dir, "order_info")
     if first is not None and last is not None:
@@ -119,7 +121,7 @@ def _lines_created_between(spark: SparkSession, tables_dir: str, first: _dt.date
 
 def repurchase_rate(spark: SparkSession, tables_dir: str, day: _dt.date | str | None = None) -> DataFrame:
     d = run_day(spark, tables_dir, day)
-    month_lines = _lines_created_between(spark, tables_dir, D.month_start(d), d)
+    month_lines = order_lines_created_between(spark, tables_dir, D.month_start(d), d)
     return B.repurchase_rate(month_lines, _sku_dim(spark, tables_dir, d), d)
 
 
@@ -140,7 +142,7 @@ def gmv_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repurchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repurchase report at the last day of every month with orders."""
-    month_lines = _lines_created_between(spark, tables_dir, None, None).withColumn(
+    month_lines = order_lines_created_between(spark, tables_dir, None, None).withColumn(
         "month", F.trunc("order_day", "month")
     )
     skus = _sku_dim(spark, tables_dir, None)
