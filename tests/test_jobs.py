@@ -95,3 +95,21 @@ def test_week_and_month_roll_up_from_day_sets(spark, dirty, tmp_path):
     assert rows(month) == rows(Q.device_month(spark, dirty), month.columns)
     assert rows(day.where(day.dt == d)) == rows(Q.device_day(spark, dirty), day.columns)
     assert rows(day) == rows(Q.device_day_history(spark, dirty), day.columns)
+
+
+def test_nightly_runs_day_after_day_equal_one_shot(spark, small, tmp_path):
+    from martlake.plans import activity_queries as Q
+
+    wh = str(tmp_path / "wh")
+    lines = spark.read.parquet(f"{small}/app_log_lines.parquet")
+    last = lines.agg({"dt": "max"}).first()[0]
+    for back in (4, 3, 2, 1, 0):
+        d = last - dt.timedelta(days=back)
+        got = activity_jobs.device_activity_daily(spark, small, wh, d).collect()[0]
+        a = Q.active_devices(spark, small, d).collect()[0]
+        assert (got.day_count, got.wk_count, got.mn_count) == (a.day_count, a.wk_count, a.mn_count)
+        assert got.churn_count == Q.churned_devices(spark, small, d).collect()[0].churn_count
+    first_seen = spark.read.parquet(f"{wh}/first_seen")
+    assert rows(first_seen, ["mid_id", "create_date"]) == rows(Q.new_devices(spark, small), ["mid_id", "create_date"])
+    day = spark.read.parquet(f"{wh}/device_day")
+    assert rows(day) == rows(Q.device_day_history(spark, small), day.columns)
