@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import byte_bpe, line_rules, line_runs, reply_trees
+from martlake.llm import byte_bpe, byte_filters, line_rules, line_runs, reply_trees, toxicity
+from martlake.llm.rows import is_held_out
 from martlake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -60,3 +61,19 @@ def byte_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return byte_bpe.tokenize(docs, ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic; two thirds of the labelled ones may be learnt from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
+    return docs.select("doc_id", is_held_out("doc_id", 3, 1).alias("held_out"), model.score(F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality; four fifths of the labelled ones may be learnt from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    net = byte_filters.fit(docs, read_table(spark, tables_dir, "labels").select("doc_id", "quality"))
+    return docs.select("doc_id", is_held_out("doc_id", 5, 0).alias("held_out"), byte_filters.score(net, F.col("text")).alias("score")) \
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
