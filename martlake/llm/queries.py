@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import byte_bpe, byte_filters, line_rules, line_runs, reply_trees, toxicity
+from martlake.llm import byte_bpe, byte_filters, line_rules, line_runs, log_bilinear, reply_trees, toxicity, warc
 from martlake.llm.rows import is_held_out
 from martlake.sources.tables import read_table
 
@@ -77,3 +77,16 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     net = byte_filters.fit(docs, read_table(spark, tables_dir, "labels").select("doc_id", "quality"))
     return docs.select("doc_id", is_held_out("doc_id", 5, 0).alias("held_out"), byte_filters.score(net, F.col("text")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives written from all pages hold when they are read back."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return warc.read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "verified")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, from add-one word counts and from the log-bilinear model."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return log_bilinear.score_corpus(docs).select(
+        "doc_id", is_held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

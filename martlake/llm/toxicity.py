@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm.text_bytes import labelled_sample, lower_ascii, utf8_bytes
 
-ORDER = 5
+ORDER = 6
 DISCOUNT = 0.75
 SLICE = 1 << 20  # positions scored at once, which bounds a task's memory
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -186,7 +186,7 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, max_rows: int = 20_000,
-        max_ngrams: int = 1_000_000) -> ToxicityModel:
+        max_ngrams: int = 1 << 20) -> ToxicityModel:
     """Both models from at most ``max_rows`` labelled rows (``doc_id``, ``toxic``) of the training folds.
 
     The curve is fitted to each half of the sample as models of the other half
