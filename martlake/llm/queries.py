@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import byte_bpe, byte_filters, line_rules, line_runs, log_bilinear, reply_trees, toxicity, warc
+from martlake.llm import (
+    benchmark_leaks, byte_bpe, byte_filters, line_rules, line_runs, log_bilinear, near_duplicates, reply_trees, toxicity, warc,
+)
 from martlake.llm.rows import is_held_out
 from martlake.sources.tables import read_table
 
@@ -90,3 +92,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return log_bilinear.score_corpus(docs).select(
         "doc_id", is_held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each benchmark item a document holds, word for word or paraphrased."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    leaks = benchmark_leaks.benchmark_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+
+def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest doc_id."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
