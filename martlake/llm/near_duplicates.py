@@ -8,9 +8,9 @@ frequencies cover the whole corpus, in a table of fixed size.
 Consistent weighted sampling picks the same shingle from two texts with the
 probability of their weighted Jaccard similarity.  Texts that agree in all
 samples of a band meet in its bucket.  In a bucket every text is compared with
-one other, the hub, not with all.  Where a bucket's texts are not all in one
-class afterwards, they meet again with another hub, until a round finds no
-new link.  Equal texts are one text from the start.
+one other, the hub, not with all: the text that shares most buckets, as the
+original of many copies does.  Where a bucket's texts are not all in one class
+afterwards, they meet again with another hub, until a round finds no new link.  Equal texts are one text from the start.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(0x100000001B3)
 ODD_INVERSE = np.uint64(pow(0x100000001B3, -1, 2**64))
 POOL = 4096
+LINKS_A_TASK = 250_000
 BROADCAST_ROWS = 500_000  # ids of at most this many texts (16 bytes each) are broadcast
 
 
@@ -223,38 +224,46 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
     # The first row of each text stands for all; a text with very many copies is one partial row per task.
     buckets = materialize(rows.select("node", band_keys(idf, F.col("text")).alias("keys")).dropDuplicates(["node"])
                           .select("node", F.explode("keys").alias("bucket")), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    open_ = materialize(buckets.join(shared, "bucket"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = buckets.join(shared, "bucket")
+    # The text most others derive from shares the most buckets, so it makes the best hub.
+    open_ = materialize(met.join(met.groupBy("node").agg(F.sum("n").alias("central")), "node").drop("n"), "buckets")
     needed = open_.select("node").distinct()
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
     held = materialize(
         rows.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
         .select("node", profiles(idf, F.col("text")).alias("profile")), "profiles")
-    links, tested, round_ = None, None, 0
-    classes = spark.createDataFrame([], "node binary, class binary")
+    classes = open_.select("node", F.col("node").alias("class")).distinct()
+    tested = None
     while True:
-        # The hub has the smallest hash, which differs from round to round.
-        priority = F.struct(F.xxhash64("node", F.lit(round_)).alias("h"), F.col("node").alias("hub"))
-        member = open_.join(classes, "node", "left").select("bucket", "node", F.coalesce("class", "node").alias("class"))
-        hubs = member.groupBy("bucket").agg(F.min(priority).alias("p"), F.min("class").alias("low"), F.max("class").alias("high"),
-                                            F.min(F.struct(F.xxhash64("node", F.lit(round_)), "class")).alias("c"))
-        hubs = hubs.where("low <> high").select("bucket", "p.hub", F.col("c.class").alias("hub_class"))
-        pairs = member.join(hubs, "bucket").where("class <> hub_class").select(
-            F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        member = open_.join(classes, "node")
+        if tested is None:
+            fresh = member.withColumn("used", F.lit(0))
+        else:
+            hubs_before = tested.select(F.col("hub").alias("node"), F.lit(1).alias("used")).distinct()
+            fresh = member.join(hubs_before, "node", "left").withColumn("used", F.coalesce("used", F.lit(0)))
+        best = F.struct("used", -F.col("central"), F.col("node").alias("hub"), F.col("class").alias("hub_class"))
+        hubs = fresh.groupBy("bucket").agg(F.min(best).alias("best"), F.min("class").alias("low"), F.max("class").alias("high"))
+        hubs = hubs.where("low <> high AND best.used = 0").select("bucket", "best.hub", "best.hub_class")
+        pairs = member.join(hubs, "bucket").where("class <> hub_class").select("hub", "node").distinct()
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        left, right = (held.select(F.col("node").alias(c), F.col("profile").alias(f"profile_{c}")) for c in "ab")
-        judged = materialize(pairs.join(left, "a").join(right, "b").select("a", "b", similarities(F.col("profile_a"), F.col("profile_b")).alias("s")), "pairs")
-        found = judged.where(F.col("s") >= min_similarity).select("a", "b")
-        new = found.count()
-        links = found if links is None else links.unionByName(found)
-        if new:
-            classes = connect(links)
-        elif round_:
+            pairs = pairs.join(tested.select("hub", "node"), ["hub", "node"], "left_anti")
+            pairs = pairs.join(tested.select(F.col("node").alias("hub"), F.col("hub").alias("node")), ["hub", "node"], "left_anti")
+        judged = materialize(
+            pairs.join(held, "node").join(held.select(F.col("node").alias("hub"), F.col("profile").alias("other")), "hub")
+            .select("hub", "node", similarities(F.col("profile"), F.col("other")).alias("s")), "pairs")
+        of_hub = classes.select(F.col("node").alias("hub"), F.col("class").alias("b"))
+        found = (judged.where(F.col("s") >= min_similarity).join(classes.withColumnRenamed("class", "a"), "node").join(of_hub, "hub")
+                 .select("a", "b").distinct())
+        n = found.count()
+        if not n:
             break
-        tested = judged.select("a", "b") if tested is None else tested.unionByName(judged.select("a", "b"))
-        round_ += 1
+        # Only classes that were linked just now are connected anew.
+        merged = connect(found.coalesce(1 + n // LINKS_A_TASK)).withColumnRenamed("class", "joined")
+        classes = materialize(classes.join(merged, classes["class"] == merged.node, "left").select(
+            classes.node, F.coalesce("joined", "class").alias("class")).coalesce(1 + n // LINKS_A_TASK), "classes")
+        tested = judged if tested is None else tested.unionByName(judged)
     member = rows.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     named = member.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return member.join(named, "class").select(F.col("id").alias(id_column), "class_id", "class_size")
