@@ -22,14 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-STEP = 16  # words from one window to the next
-SPAN = 4  # steps in a window
+STEP = 32  # words from one window to the next; a window has two steps
+MIN_TERMS = 3  # windows with fewer of the passages' words are close to none
 
 
 def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def spellings(vocabulary: dict[str, int]) -> dict[str, int]:
+    """The words as white space leaves them: bare, or before a full stop or comma."""
+    return {word + mark: n for word, n in vocabulary.items() for mark in ("", ".", ",")}
+
+
 def common_length(a: list[str], b: list[str]) -> int:
     """The length of the longest common subsequence, one bit per word of ``a``."""
     where: dict[str, int] = {}
@@ -47,11 +52,12 @@ def document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.nd
     """In how many texts each word of the vocabulary occurs, and the number of texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen, rows = vocabulary.keys(), np.zeros(len(vocabulary) + 1, np.int64), 0
+        forms, seen, rows = spellings(vocabulary), np.zeros(len(vocabulary) + 1, np.int64), 0
+        known = forms.keys()
         for batch in batches:
             for text in batch.column(0):
-                held = known & set(words_of(text.as_py()))
-                seen[[vocabulary[w] for w in held]] += 1
+                held = known & set((text.as_py() or "").lower().split())
+                seen[[forms[w] for w in held]] += 1  # an index given twice counts once
                 rows += 1
         seen[-1] = rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["word", "n"])
@@ -117,34 +123,34 @@ class Passages:
     def candidates(self, ids: np.ndarray) -> dict[int, set[int]]:
         """Passage -> first words of the windows that are close to it."""
         known = np.flatnonzero(ids >= 0)
-        if not len(known):
+        step = known // STEP + 1  # the first window starts a step before the text, so all words are covered alike
+        held = np.bincount(step, minlength=len(ids) // STEP + 3)
+        live = np.flatnonzero(held[:-1] + held[1:] >= MIN_TERMS)
+        if not len(live):
             return {}
-        step = known // STEP
         first = np.flatnonzero(np.diff(step, prepend=-1))
-        blocks = np.zeros((len(ids) // STEP + SPAN, self.basis.shape[1]), np.float32)
-        blocks[step[first] + SPAN - 1] = np.add.reduceat(self.basis[ids[known]], first)
-        sums = np.cumsum(np.concatenate([np.zeros((1, blocks.shape[1])), blocks]), axis=0)
-        # A window starts up to SPAN - 1 steps before the text, so its ends are covered alike.
-        windows = (sums[SPAN:] - sums[:-SPAN]).astype(np.float32)
-        size = np.linalg.norm(windows, axis=1)
-        live = np.flatnonzero(size > 1e-3)
+        sums = np.concatenate([np.zeros((1, self.basis.shape[1]), np.float32), np.add.reduceat(self.basis[ids[known]], first)])
+        row = np.zeros(len(held), np.int64)
+        row[step[first]] = np.arange(1, len(first) + 1)
         found: dict[int, set[int]] = {}
         for a in range(0, len(live), 4096):
             at = live[a: a + 4096]
-            for w, p in zip(*np.nonzero(windows[at] @ self.latent.T >= self.min_cosine * size[at][:, None])):
-                found.setdefault(int(p), set()).add((int(at[w]) - SPAN + 1) * STEP)
+            windows = sums[row[at]] + sums[row[at + 1]]
+            size = np.sqrt(np.einsum("wr,wr->w", windows, windows))
+            for w, p in zip(*np.nonzero(windows @ self.latent.T >= self.min_cosine * np.maximum(size, 1e-6)[:, None])):
+                found.setdefault(int(p), set()).add((int(at[w]) - 1) * STEP)
         return found
 
-    def leaks(self, text: str | None) -> list[dict]:
-        said = words_of(text)
-        get = self.vocabulary.get
+    def leaks(self, text: str | None, forms: dict[str, int]) -> list[dict]:
+        said = (text or "").lower().split()
+        get = forms.get
         out = []
         for p, starts in self.candidates(np.array([get(w, -1) for w in said], np.int64)).items():
             passage = self.words[p]
             answer = passage[-self.answer_words:]
             best, answered = 0.0, False
             for start in starts:
-                near = said[max(0, start - len(passage)): start + SPAN * STEP + len(passage)]
+                near = words_of(" ".join(said[max(0, start - len(passage)): start + 2 * STEP + len(passage)]))
                 covered = common_length(passage, near) / len(passage)
                 if covered > best:
                     best, answered = covered, common_length(answer, near) == len(answer)
@@ -206,6 +212,7 @@ def _search(passages: Passages):
     @F.arrow_udf("array<struct<item_id:bigint,covered:double,answered:boolean>>")
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("covered", pa.float64()), ("answered", pa.bool_())]))
-        return pa.array([passages.leaks(t.as_py()) for t in texts], kind)
+        forms = spellings(passages.vocabulary)
+        return pa.array([passages.leaks(t.as_py(), forms) for t in texts], kind)
 
     return search

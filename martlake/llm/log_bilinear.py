@@ -110,45 +110,55 @@ class Net:
         d_false = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
         dq = d_true[:, None] * p["target"][now] + d_false @ p["target"][noise]
         step = rate / len(now)
-        marks = np.zeros((OUTPUTS, len(now)), np.float32)
-        marks[now, np.arange(len(now))] = d_true
-        target = marks @ q
-        bias = marks.sum(axis=1)
+        target = row_sums(now, d_true[:, None] * q)
+        bias = np.bincount(now, d_true, OUTPUTS)
         np.add.at(target, noise, d_false.T @ q)
         np.add.at(bias, noise, d_false.sum(axis=0))
         for j in range(CONTEXT):
-            held = p["context"][before[:, j]]
-            marks[:] = 0
-            marks[before[:, j], np.arange(len(now))] = 1
-            gate = (dq * held).sum(axis=0)
-            p["context"] += step * (marks @ (dq * p["gate"][j]))
+            gate = np.einsum("nd,nd->d", dq, p["context"][before[:, j]])
+            p["context"] += step * row_sums(before[:, j], dq * p["gate"][j])
             p["gate"][j] += 0.1 * step * gate
         p["target"] += step * target
-        p["bias"] += step * bias
+        p["bias"] += (step * bias).astype(np.float32)
+
+
+def row_sums(outcome: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The rows added up by outcome."""
+    order = np.argsort(outcome.astype(np.uint8), kind="stable")
+    held = outcome[order]
+    first = np.flatnonzero(np.diff(held, prepend=-1))
+    out = np.zeros((OUTPUTS, rows.shape[1]), np.float32)
+    out[held[first]] = np.add.reduceat(rows[order], first)
+    return out
 
 
 @dataclass
 class Words:
     """The listed words with their counts, and what the outcomes need."""
 
-    counts: dict[bytes, int]
-    outcome: dict[bytes, int]
+    place: dict[bytes, int]  # of a listed word in the two arrays
+    counts: np.ndarray
+    outcome: np.ndarray
     share: np.ndarray  # of each outcome among all tokens
     ending_log10: np.ndarray  # log10 of the tokens and kinds of words with each ending
     total: int
     kinds: int
 
-    def outcomes(self, words: list[bytes]) -> np.ndarray:
-        get = self.outcome.get
-        return np.array([o if (o := get(w)) is not None else ending(w) for w in words], np.int64)
+    def places(self, words: list[bytes]) -> np.ndarray:
+        get = self.place.get
+        return np.array([get(w, -1) for w in words], np.int64)
+
+    def outcomes(self, words: list[bytes], places: np.ndarray) -> np.ndarray:
+        out = self.outcome[places]
+        for i in np.flatnonzero(places < 0):
+            out[i] = ending(words[i])
+        return out
 
-    def windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Outcome and the outcomes before it for every token, text by text; before a text stands an end."""
-        start = np.full(CONTEXT, self.outcome.get(END, ending(END)))
-        for text in texts:
-            now = self.outcomes(tokens(text.as_py()))
-            held = np.concatenate([start, now])
-            yield np.stack([held[CONTEXT - 1 - j: len(held) - 1 - j] for j in range(CONTEXT)], 1), now
+    def before(self, now: np.ndarray) -> np.ndarray:
+        """The outcomes before each token, nearest first; before a text stands an end."""
+        at = self.place.get(END, -1)
+        held = np.concatenate([np.full(CONTEXT, self.outcome[at] if at >= 0 else ending(END)), now])
+        return np.stack([held[CONTEXT - 1 - j: len(held) - 1 - j] for j in range(CONTEXT)], 1)
 
 
 def list_words(counts: DataFrame) -> Words:
@@ -156,17 +166,18 @@ def list_words(counts: DataFrame) -> Words:
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     listed = counts.orderBy(F.desc("n"), "word").limit(LISTED).toArrow()
     words, n = [bytes(w) for w in listed["word"].to_pylist()], listed["n"].to_pylist()
-    outcome = {w: ENDINGS + i for i, w in enumerate(words[: OUTPUTS - ENDINGS])}
+    direct = min(len(words), OUTPUTS - ENDINGS)  # words with an outcome of their own
+    outcome = np.array([*range(ENDINGS, ENDINGS + direct), *(ending(w) for w in words[direct:]), 0], np.int64)
     tail = F.expr("crc32(CASE WHEN octet_length(word) > 2 THEN substring(word, -2, 2) ELSE word END)") % ENDINGS
     mass = np.zeros((2, ENDINGS))
     for row in counts.groupBy(tail.cast("int").alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
         mass[:, row.ending] = row.n, row.kinds
-    for w, c in zip(words[: OUTPUTS - ENDINGS], n):
+    for w, c in zip(words[:direct], n):
         mass[:, ending(w)] -= c, 1
     share = np.full(OUTPUTS, 1.0)
     share[:ENDINGS] += mass[0]
-    share[ENDINGS: ENDINGS + len(outcome)] += n[: OUTPUTS - ENDINGS]
-    return Words(dict(zip(words, n)), outcome, share / share.sum(), np.log10(mass.sum(axis=0) + 1), int(total), int(kinds))
+    share[ENDINGS: ENDINGS + direct] += n[:direct]
+    return Words({w: i for i, w in enumerate(words)}, np.array([*n, 0], float), outcome, share / share.sum(), np.log10(mass.sum(axis=0) + 1), int(total), int(kinds))
 
 
 def train(texts: DataFrame, words: Words, noise_size: int = 64, batch: int = 2048, rate: float = 4.0) -> Net:
@@ -177,9 +188,11 @@ def train(texts: DataFrame, words: Words, noise_size: int = 64, batch: int = 204
         net, rng, log_noise = Net.unpack(start.pack()), np.random.default_rng(5), np.log(words.share)
         seen, held, size = 0, [], 0
         for part in batches:
-            for window in words.windows(part.column(0)):
-                held.append(window)
-                size += len(window[1])
+            for text in part.column(0):
+                said = tokens(text.as_py())
+                now = words.outcomes(said, words.places(said))
+                held.append((words.before(now), now))
+                size += len(now)
                 if size < 16 * batch:
                     continue
                 before, now = (np.concatenate(x) for x in zip(*held))
@@ -214,24 +227,23 @@ def score(docs: DataFrame, counts: DataFrame, words: Words, net: Net, text_colum
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text a row with its sums, and a row for each of its words that is not listed."""
-        logs = {w: float(np.log10(c + 1)) for w, c in words.counts.items()}
+        logs = np.log10(words.counts + 1)  # the last entry, for words that are not listed, is 0
+        within = np.where(words.outcome < ENDINGS, logs, 0)
         for part in batches:
             for a in range(0, part.num_rows, 256):
                 piece = part.slice(a, 256)
-                windows = list(words.windows(piece.column(2)))
-                ends = np.cumsum([len(now) for _, now in windows])
-                before, now = (np.concatenate(x) for x in zip(*windows))
-                each = net.log10(before, now)
+                said = [tokens(text.as_py()) for text in piece.column(2)]
+                places = [words.places(x) for x in said]
+                nows = [words.outcomes(x, at) for x, at in zip(said, places)]
+                now, at = np.concatenate(nows), np.concatenate(places)
+                each = net.log10(np.concatenate([words.before(x) for x in nows]), now) + within[at]
                 each -= np.where(now < ENDINGS, words.ending_log10[np.minimum(now, ENDINGS - 1)], 0)
-                model = np.add.reduceat(each, np.concatenate([[0], ends[:-1]]))
+                starts = np.cumsum([0, *map(len, said[:-1])])
+                model, base, known = (np.add.reduceat(x, starts).tolist() for x in (each, logs[at], (at >= 0).astype(np.int64)))
                 rows: list[tuple] = []
-                for i, (one, two, text) in enumerate(zip(*(piece.column(k).to_pylist() for k in range(3)))):
-                    said = tokens(text)
-                    found = [logs.get(w) for w in said]
-                    rest = Counter(w for w, x in zip(said, found) if x is None)
-                    inside = sum(x for w, x in zip(said, found) if x is not None and w not in words.outcome)
-                    rows.append((one, two, None, 0, len(said), len(said) - rest.total(), sum(x for x in found if x is not None),
-                                 float(model[i]) + inside))
+                for i, (one, two) in enumerate(zip(piece.column(0).to_pylist(), piece.column(1).to_pylist())):
+                    rows.append((one, two, None, 0, len(said[i]), known[i], base[i], model[i]))
+                    rest = Counter(said[i][k] for k in np.flatnonzero(places[i] < 0))
                     rows.extend((one, two, w, n, 0, 0, 0.0, 0.0) for w, n in rest.items())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
