@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BATCH_SECONDS = 5
 BAN_THRESHOLD = 5
 
-_INT64 = r"^-?[0-9]{1,19}$"
+_INT64 = r"^-?[0-9]+\z"
 
 
 def tokens(value: Column) -> Column:
@@ -18,7 +18,7 @@ def tokens(value: Column) -> Column:
 
 def click_minute(tok: Column) -> Column:
     """A 12-digit ``yyyyMMddHHmm`` token as a UTC timestamp; null unless it names a real minute."""
-    ok = tok.rlike(r"^[0-9]{12}$")
+    ok = tok.rlike(r"^[0-9]{12}\z")
     ts = F.try_make_timestamp(
         _digits(tok, 1, 4), _digits(tok, 5, 2), _digits(tok, 7, 2), _digits(tok, 9, 2), _digits(tok, 11, 2),
         F.lit(0).cast("decimal(16,6)"), F.lit("UTC"),

@@ -64,7 +64,3 @@ def month_label(day: _dt.date) -> str:
 def week_monday(d: Column) -> Column:
     """The Monday of a date column's week."""
     return F.date_trunc("week", d).cast("date")
-
-
-def span_label_col(first: Column, last: Column) -> Column:
-    return F.concat_ws("_", F.date_format(first, "yyyy-MM-dd"), F.date_format(last, "yyyy-MM-dd"))

@@ -1,18 +1,34 @@
-"""JSON field access through Spark's VARIANT type.
+"""JSON field access: typed questions through Spark's VARIANT type, texts through ``from_json``.
 
-Each line is parsed once with ``try_parse_json``; invalid JSON gives a null
-variant, so every field read from it is null as well.  Field reads are then
-cheap binary lookups instead of repeated text parses.
+Invalid JSON gives a null variant, so every field read from it is null as
+well.  A variant normalises numbers and key order, so fields that must keep
+their JSON text as written are read with :func:`texts`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+_AFTER = "~end"
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The text as a variant; null unless it is exactly one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements: anything else behind it would hide or move the second.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_AFTER}"]')))
+    whole = (F.try_variant_get(both, "$[1]", "string") == F.lit(_AFTER)) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
+
+
+def texts(text: Column, keys: list[str]) -> Column:
+    """The named fields of a JSON object as a struct of texts: strings as they are, other values as written."""
+    return F.from_json(text, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
 
 
 def _path(keys: tuple[str, ...]) -> str:
@@ -42,4 +58,4 @@ def string_or_empty(v: Column, *keys: str) -> Column:
 
 def int32_value(text: Column) -> Column:
     """An integer held as JSON number or digit string, within 32 bits; otherwise null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))

@@ -22,13 +22,14 @@ REASONS: list[str] = ["start_not_braced", "event_parts", "event_time", "event_no
 
 
 # Possessive, anchored patterns: each check is one linear scan of the line, with no copies.
+# They end with \z, since $ also matches before a final line break.
 _WS = r"[\x00-\x20]"
 _OPENS = r"^" + _WS + r"*+\{"
-_CLOSES = r"\}" + _WS + r"*+$"
-_TWO_PARTS = r"^[^|]*+\|[^|]++\|*+$"
+_CLOSES = r"\}" + _WS + r"*+\z"
+_TWO_PARTS = r"^[^|]*+\|[^|]++\|*+\z"
 _TIME = r"^[0-9]{13}\|"
 _BODY_OPENS = r"^[0-9]{13}\|" + _WS + r"*+\{"
-_BODY_CLOSES = r"\}" + _WS + r"*+\|*+$"
+_BODY_CLOSES = r"\}" + _WS + r"*+\|*+\z"
 
 
 def is_braced(c: Column) -> Column:
@@ -86,4 +87,4 @@ def event_body(line: Column) -> Column:
 
     JSON white space around the object is left for the parser.
     """
-    return F.regexp_replace(F.substring(line, F.instr(line, "|") + 1, 1 << 30), r"\|+$", "")
+    return F.regexp_replace(F.substr(line, F.instr(line, "|") + 1), r"\|+\z", "")

@@ -90,10 +90,16 @@ def apply_blacklist(
     A user's clicks in the batch that triggers the ban are still kept.
     """
     clicks = clicks if "batch_id" in clicks.columns else with_batch(clicks)
-    candidates = clicks if prior_bans is None else clicks.join(prior_bans.select("user_id"), "user_id", "left_anti")
-    bans = ban_batches(candidates, prior_totals, threshold)
+    if prior_bans is None:
+        bans = ban_batches(clicks, prior_totals, threshold)
+        known = bans
+    else:
+        # A run may start inside the batch that brought a ban: its clicks still count, as long as that batch lasts.
+        prior = prior_bans.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
+        bans = ban_batches(clicks.join(prior, "user_id", "left_anti"), prior_totals, threshold)
+        known = bans.unionByName(prior)
     kept = (
-        candidates.join(bans, "user_id", "left")
+        clicks.join(known, "user_id", "left")
         .where(F.col("ban_batch").isNull() | (F.col("batch_id") <= F.col("ban_batch")))
         .select(*CLICK_COLUMNS, "batch_id")
     )

@@ -67,9 +67,10 @@ def start_log(lines: DataFrame) -> DataFrame:
     Values come from top-level JSON keys: null when missing, JSON null or when
     the line is not one valid JSON object; non-strings as their JSON text.
     """
-    v = J.parse(F.col("line"))
-    cols = [J.text_value(F.col("v"), key).alias(name) for key, name in COMMON_FIELDS]
-    cols += [J.text_value(F.col("v"), key).alias(key) for key in START_FIELDS]
+    line = F.col("line")
+    names = {**{key: name for key, name in COMMON_FIELDS}, **{key: key for key in START_FIELDS}}
+    v = J.texts(F.when(J.parse(line).isNotNull(), line), list(names))
+    cols = [F.col("v").getField(key).alias(name) for key, name in names.items()]
     return (
         lines.where(T.is_valid_start(F.col("line")))
         .select(v.alias("v"), "dt")
@@ -148,25 +149,26 @@ def base_event_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def _payload_column(ev: Column, column: str, key: str, kind: str) -> Column:
+def _payload_column(kv: Column, column: str, key: str, kind: str) -> Column:
     keys = key.split("|")
-    text = F.coalesce(*[J.text_value(ev, "kv", k) for k in keys]) if len(keys) > 1 else J.text_value(ev, "kv", key)
+    text = F.coalesce(*[kv.getField(k) for k in keys]) if len(keys) > 1 else kv.getField(key)
     if kind == "int":
         text = J.int32_value(text)
     return text.alias(column)
 
 
 def event_detail(events: DataFrame, name: str) -> DataFrame:
-    """One event table from base events (``event_json`` text or an ``ev`` variant column)."""
+    """One event table from base events, whose ``event_json`` holds the payload as written."""
     payload = EVENT_PAYLOADS[name]
-    ev = F.col("ev") if "ev" in events.columns else J.parse(F.col("event_json"))
+    keys = list(dict.fromkeys(k for _, key, _ in payload for k in key.split("|")))
+    kv = J.texts(J.texts(F.col("event_json"), ["kv"]).getField("kv"), keys)
     common = [c for _, c in COMMON_FIELDS]
     return (
         events.where(F.col("event_name") == F.lit(name))
-        .withColumn("ev", ev)
+        .withColumn("kv", kv)
         .select(
             "line_id", F.col("pos").cast("int").alias("pos"), *common,
-            *[_payload_column(F.col("ev"), c, k, t) for c, k, t in payload],
+            *[_payload_column(F.col("kv"), c, k, t) for c, k, t in payload],
             "server_time", "dt",
         )
     )

@@ -9,8 +9,8 @@ tok AS (
 judged AS (
   SELECT *,
     CASE WHEN regexp_full_match(t[1], '[0-9]{12}') THEN try_strptime(t[1], '%Y%m%d%H%M') END AS ts,
-    CASE WHEN regexp_full_match(t[4], '-?[0-9]{1,19}') THEN TRY_CAST(t[4] AS BIGINT) END AS uid,
-    CASE WHEN regexp_full_match(t[5], '-?[0-9]{1,19}') THEN TRY_CAST(t[5] AS BIGINT) END AS aid
+    CASE WHEN regexp_full_match(t[4], '-?[0-9]+') THEN TRY_CAST(t[4] AS BIGINT) END AS uid,
+    CASE WHEN regexp_full_match(t[5], '-?[0-9]+') THEN TRY_CAST(t[5] AS BIGINT) END AS aid
   FROM tok
 ),
 reasons AS (

@@ -152,9 +152,3 @@ def repurchase_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_format("month", "yyyy-MM").alias("stat_mn"),
         F.last_day("month").alias("stat_date"),
     )
-
-
-def active_day_count(spark: SparkSession, tables_dir: str, day: _dt.date | str | None = None) -> DataFrame:
-    """The active-device report for ``day``, as the conversion export uses it."""
-    d = run_day(spark, tables_dir, day)
-    return A.active_devices(start_rows(spark, tables_dir, d, min(D.monday(d), D.month_start(d))), d)

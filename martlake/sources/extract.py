@@ -41,13 +41,6 @@ def extract_category_snapshots(c1: DataFrame, c2: DataFrame, c3: DataFrame, day:
     )
 
 
-def category_level(snapshots: DataFrame, level: int) -> DataFrame:
-    """One category table back out of the combined snapshot."""
-    parent = {1: None, 2: "category1_id", 3: "category2_id"}[level]
-    cols = ["id", "name"] + ([F.col("parent_id").alias(parent)] if parent else [])
-    return snapshots.where(F.col("level") == level).select(*cols)
-
-
 def extract_changed_orders(orders: DataFrame, day: _dt.date) -> DataFrame:
     """Orders created or last changed on ``day``."""
     cond = on_utc_day(F.col("create_time"), day) | on_utc_day(F.col("operate_time"), day)

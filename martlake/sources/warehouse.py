@@ -20,10 +20,13 @@ def _fmt(v) -> str:
     return v.isoformat() if isinstance(v, (_dt.date, _dt.datetime)) else str(v)
 
 
-def replace_partition(df: DataFrame, table: str, **keys) -> str:
-    """Write ``df`` as the partition ``keys`` of ``table``, replacing what was there (also with no rows)."""
+def replace_partition(df: DataFrame, table: str, *within: str, **keys) -> str:
+    """Write ``df`` as the partition ``keys`` of ``table``, replacing what was there (also with no rows).
+
+    ``within`` names columns to partition by further, inside that partition.
+    """
     path = partition_path(table, **keys)
-    df.drop(*[k for k in keys if k in df.columns]).write.mode("overwrite").parquet(path)
+    df.drop(*[k for k in keys if k in df.columns]).write.mode("overwrite").partitionBy(*within).parquet(path)
     return path
 
 
@@ -37,11 +40,20 @@ def replace_partitions(df: DataFrame, table: str, *keys: str) -> None:
     )
 
 
+def _store(spark: SparkSession, path: str):
+    """The path and the file system it lies in, whichever that is."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    path, store = _store(spark, table)
+    return store.exists(path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    found, store = _store(spark, path)
+    return store.exists(found) and store.getFileStatus(found).isDirectory()
 
 
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -56,15 +68,6 @@ def read_table(spark: SparkSession, table: str, schema: str | None = None) -> Da
     return reader.parquet(table)
 
 
-def upsert_by_key(spark: SparkSession, df: DataFrame, table: str, key: str) -> None:
-    """Update or insert rows keyed by ``key``: each key is a partition, replaced as a whole.
-
-    Keys absent from ``df`` keep their rows, so reruns and overlapping
-    windows neither duplicate nor lose report rows.
-    """
-    replace_partitions(df, table, key)
-
-
 def partition_values(spark: SparkSession, table: str, key: str) -> set[str]:
     """Values of ``key`` for which ``table`` has a partition folder (a file-system listing, no scan)."""
     if not table_exists(spark, table):

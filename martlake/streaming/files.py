@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martlake.sources.tables import table_path
+from martlake.sources.warehouse import is_folder
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: str, glob: str | None = None, max_files: int | None = None
@@ -22,8 +23,8 @@ def file_stream(
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
     """A stream over one input table: a folder of Parquet files or a single ``<name>.parquet`` file."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.isdir(path):
+    path = table_path(tables_dir, name)
+    if is_folder(spark, path):
         return file_stream(spark, path, schema, max_files=max_files)
     return file_stream(spark, tables_dir, schema, glob=f"{name}.parquet", max_files=max_files)
 
