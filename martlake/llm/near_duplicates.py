@@ -190,20 +190,20 @@ def similarities(left: Column, right: Column) -> Column:
     return compared(left, right)
 
 
-def connect(links: DataFrame) -> DataFrame:
+def connect(links: DataFrame, tasks: int) -> DataFrame:
     """(node, class) for every node of ``links`` (a, b); the class is the smallest node it is connected with.
 
     Each round takes the smallest class among the neighbours, then the class of
-    that class, so chains shorten by more than half a round.
+    that class, so chains shorten by more than half a round.  The tables are written by ``tasks``.
     """
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().coalesce(tasks), "links")
     classes = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-                          .select("node", F.least("node", "m").alias("class")), "classes")
+                          .select("node", F.least("node", "m").alias("class")).coalesce(tasks), "classes")
     while True:
         near = both.join(classes, both.b == classes.node).groupBy("a").agg(F.min("class").alias("near"))
         lower = classes.join(near, classes.node == near.a).select("node", F.col("class").alias("old"), F.least("class", "near").alias("mid"))
         jump = classes.select(F.col("node").alias("mid"), F.col("class").alias("far"))
-        new = materialize(lower.join(jump, "mid").select("node", "old", F.least("mid", "far").alias("class")), "classes")
+        new = materialize(lower.join(jump, "mid").select("node", "old", F.least("mid", "far").alias("class")).coalesce(tasks), "classes")
         changed = new.where("old <> class").limit(1).count()
         classes = new.select("node", "class")
         if not changed:
@@ -260,9 +260,10 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         if not n:
             break
         # Only classes that were linked just now are connected anew.
-        merged = connect(found.coalesce(1 + n // LINKS_A_TASK)).withColumnRenamed("class", "joined")
+        tasks = 1 + n // LINKS_A_TASK
+        merged = connect(found, tasks).withColumnRenamed("class", "joined")
         classes = materialize(classes.join(merged, classes["class"] == merged.node, "left").select(
-            classes.node, F.coalesce("joined", "class").alias("class")).coalesce(1 + n // LINKS_A_TASK), "classes")
+            classes.node, F.coalesce("joined", "class").alias("class")), "classes")
         tested = judged if tested is None else tested.unionByName(judged)
     member = rows.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     named = member.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
