@@ -77,7 +77,17 @@ class ClassModels:
             lower = (grams, p)
             self.levels.append(Level(grams, np.log(p[0] / p[1]).astype(np.float32), contexts,
                                      np.log(weight[0] / weight[1]).astype(np.float32)))
-        # Most n-grams of a text are found here in one step; the rest are searched for.
+        self._index()
+
+    def __getstate__(self) -> list[Level]:
+        return self.levels  # tasks build the index anew, which is cheaper than to send it
+
+    def __setstate__(self, levels: list[Level]) -> None:
+        self.levels = levels
+        self._index()
+
+    def _index(self) -> None:
+        """Most n-grams of a text are found here in one step; the rest are searched for."""
         top = self.levels[-1]
         self.slots = np.full(1 << TABLE_BITS, np.uint64(2**64 - 1))
         self.values = np.zeros(1 << TABLE_BITS, np.float32)
