@@ -10,7 +10,8 @@ probability of their weighted Jaccard similarity.  Texts that agree in all
 samples of a band meet in its bucket.  In a bucket every text is compared with
 one other, the hub, not with all: the text that shares most buckets, as the
 original of many copies does.  Where a bucket's texts are not all in one class
-afterwards, they meet again with another hub, until a round finds no new link.  Equal texts are one text from the start.
+afterwards, they meet again with other hubs, until a round finds no new link.
+Equal texts are one text from the start.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(0x100000001B3)
 ODD_INVERSE = np.uint64(pow(0x100000001B3, -1, 2**64))
 POOL = 4096
+HUBS = 8  # texts that all others of an open bucket are compared with, per round
 LINKS_A_TASK = 250_000
 BROADCAST_ROWS = 500_000  # ids of at most this many texts (16 bytes each) are broadcast
 
@@ -193,20 +195,24 @@ def similarities(left: Column, right: Column) -> Column:
 def connect(links: DataFrame, tasks: int) -> DataFrame:
     """(node, class) for every node of ``links`` (a, b); the class is the smallest node it is connected with.
 
-    Each round takes the smallest class among the neighbours, then the class of
-    that class, so chains shorten by more than half a round.  The tables are written by ``tasks``.
+    Each round merges every node into its smallest neighbour and keeps only the
+    links between merged nodes, so a chain halves and a star is gone after one
+    round.  The tables are written by ``tasks``.
     """
-    both = materialize(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().coalesce(tasks), "links")
-    classes = materialize(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-                          .select("node", F.least("node", "m").alias("class")).coalesce(tasks), "classes")
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    left = materialize(both.distinct().coalesce(tasks), "links")
+    classes = None
     while True:
-        near = both.join(classes, both.b == classes.node).groupBy("a").agg(F.min("class").alias("near"))
-        lower = classes.join(near, classes.node == near.a).select("node", F.col("class").alias("old"), F.least("class", "near").alias("mid"))
-        jump = classes.select(F.col("node").alias("mid"), F.col("class").alias("far"))
-        new = materialize(lower.join(jump, "mid").select("node", "old", F.least("mid", "far").alias("class")).coalesce(tasks), "classes")
-        changed = new.where("old <> class").limit(1).count()
-        classes = new.select("node", "class")
-        if not changed:
+        lowest = materialize(left.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("low")).coalesce(tasks), "lowest")
+        if classes is None:
+            classes = lowest.select(F.col("a").alias("node"), F.col("low").alias("class"))
+        else:
+            classes = materialize(classes.join(lowest, classes["class"] == lowest.a, "left").select(
+                "node", F.coalesce("low", "class").alias("class")).coalesce(tasks), "classes")
+        of_b = lowest.select(F.col("a").alias("b"), F.col("low").alias("low_b"))
+        left = materialize(left.join(lowest, "a").join(of_b, "b").where("low <> low_b").select(
+            F.col("low").alias("a"), F.col("low_b").alias("b")).distinct().coalesce(tasks), "links")
+        if left.isEmpty():
             return classes
 
 
@@ -228,43 +234,46 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
     met = buckets.join(shared, "bucket")
     # The text most others derive from shares the most buckets, so it makes the best hub.
     open_ = materialize(met.join(met.groupBy("node").agg(F.sum("n").alias("central")), "node").drop("n"), "buckets")
-    needed = open_.select("node").distinct()
+    classes = materialize(open_.select("node", F.col("node").alias("class")).distinct(), "classes")
+    needed = classes.select("node")
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
     held = materialize(
         rows.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
         .select("node", profiles(idf, F.col("text")).alias("profile")), "profiles")
-    classes = open_.select("node", F.col("node").alias("class")).distinct()
+    member = open_.select("bucket", "node", "central", F.col("node").alias("class"), F.lit(False).alias("used"))
     tested = None
     while True:
-        member = open_.join(classes, "node")
-        if tested is None:
-            fresh = member.withColumn("used", F.lit(0))
-        else:
-            hubs_before = tested.select(F.col("hub").alias("node"), F.lit(1).alias("used")).distinct()
-            fresh = member.join(hubs_before, "node", "left").withColumn("used", F.coalesce("used", F.lit(0)))
-        best = F.struct("used", -F.col("central"), F.col("node").alias("hub"), F.col("class").alias("hub_class"))
-        hubs = fresh.groupBy("bucket").agg(F.min(best).alias("best"), F.min("class").alias("low"), F.max("class").alias("high"))
-        hubs = hubs.where("low <> high AND best.used = 0").select("bucket", "best.hub", "best.hub_class")
-        pairs = member.join(hubs, "bucket").where("class <> hub_class").select("hub", "node").distinct()
+        # The first hub settles most buckets; those still open get several at once.
+        slot = F.pmod(F.hash("node"), F.lit(1 if tested is None else HUBS))
+        best = F.min(F.struct("used", -F.col("central"), "node", "class")).alias("best")
+        hubs = member.groupBy("bucket", slot.alias("slot")).agg(best).where("NOT best.used")
+        hubs = hubs.select("bucket", F.struct("best.node", "best.class").alias("hub"))
+        one = F.struct("node", "class")
+        pairs = member.join(hubs, "bucket").where("class <> hub.class").select(
+            F.least(one, "hub").alias("a"), F.greatest(one, "hub").alias("b")).distinct()
+        pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
         if tested is not None:
-            pairs = pairs.join(tested.select("hub", "node"), ["hub", "node"], "left_anti")
-            pairs = pairs.join(tested.select(F.col("node").alias("hub"), F.col("hub").alias("node")), ["hub", "node"], "left_anti")
-        judged = materialize(
-            pairs.join(held, "node").join(held.select(F.col("node").alias("hub"), F.col("profile").alias("other")), "hub")
-            .select("hub", "node", similarities(F.col("profile"), F.col("other")).alias("s")), "pairs")
-        of_hub = classes.select(F.col("node").alias("hub"), F.col("class").alias("b"))
-        found = (judged.where(F.col("s") >= min_similarity).join(classes.withColumnRenamed("class", "a"), "node").join(of_hub, "hub")
-                 .select("a", "b").distinct())
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = materialize(pairs, "pairs")
+        judged = pairs.join(held.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a").join(
+            held.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
+        alike = judged.where(similarities(F.col("x"), F.col("y")) >= min_similarity)
+        found = materialize(alike.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "found")
         n = found.count()
         if not n:
             break
         # Only classes that were linked just now are connected anew.
-        tasks = 1 + n // LINKS_A_TASK
-        merged = connect(found, tasks).withColumnRenamed("class", "joined")
-        classes = materialize(classes.join(merged, classes["class"] == merged.node, "left").select(
-            classes.node, F.coalesce("joined", "class").alias("class")), "classes")
-        tested = judged if tested is None else tested.unionByName(judged)
+        merged = materialize(connect(found, 1 + n // LINKS_A_TASK).select(F.col("node").alias("class"), F.col("class").alias("joined")), "merged")
+        renamed = F.coalesce("joined", "class").alias("class")
+        classes = materialize(classes.join(merged, "class", "left").select("node", renamed), "classes")
+        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
+        spent = hubs.select("bucket", F.col("hub.node").alias("node"), F.lit(True).alias("now"))
+        member = materialize(member.join(merged, "class", "left").join(spent, ["bucket", "node"], "left").select(
+            "bucket", "node", "central", renamed, (F.col("used") | F.col("now").isNotNull()).alias("used")), "buckets")
+        # A bucket whose texts are all in one class has no more to tell.
+        mixed = member.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        member = materialize(member.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
     member = rows.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     named = member.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return member.join(named, "class").select(F.col("id").alias(id_column), "class_id", "class_size")
