@@ -166,20 +166,17 @@ def province_top_ads(region_counts: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def latest_minute(clicks: DataFrame) -> _dt.datetime | None:
-    return clicks.agg(F.max("ts")).first()[0]
+def clicks_per_minute(clicks: DataFrame) -> DataFrame:
+    """Clicks per minute and ad, by event time; banned users count too."""
+    return clicks.groupBy(F.col("ts").alias("minute"), "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def ad_click_trend(clicks: DataFrame, as_of: _dt.datetime | None, minutes: int = 60) -> DataFrame:
-    """Clicks per minute and ad over the ``minutes`` minutes ending at ``as_of`` (event time, no blacklist)."""
+def last_minutes(per_minute: DataFrame, minutes: int = 60) -> DataFrame:
+    """The ``minutes`` minutes that end with the newest one; no rows without clicks."""
+    as_of = per_minute.agg(F.max("minute")).first()[0]
     if as_of is None:
-        return clicks.limit(0).select(F.col("ts").alias("minute"), "ad_id", F.lit(0).cast("bigint").alias("clicks"))
-    lo = as_of - _dt.timedelta(minutes=minutes - 1)
-    return (
-        clicks.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(as_of)))
-        .groupBy(F.col("ts").alias("minute"), "ad_id")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
+        return per_minute
+    return per_minute.where(F.col("minute") > F.lit(as_of - _dt.timedelta(minutes=minutes)))
 
 
 def approx_ad_reach(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:

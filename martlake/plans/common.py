@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlake.functions.dates import as_date
 from martlake.operators import logs as L
-from martlake.sources.tables import latest_day, read_table, scan_partitions
+from martlake.sources.tables import latest_day, read_table, scan_partitions, table_path
+from martlake.sources.warehouse import partition_values
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,9 +17,15 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_day(spark: SparkSession, tables_dir: str, day: _dt.date | str | None) -> _dt.date:
-    """The day to run for: the given one, else the newest collection day."""
+    """The day to run for: the given one, else the newest collection day.
+
+    A table partitioned by ``dt`` tells it by its folder names, without a scan.
+    """
     if day is not None:
         return as_date(day)
+    folders = partition_values(spark, table_path(tables_dir, "app_log_lines"), "dt") - {"__HIVE_DEFAULT_PARTITION__"}
+    if folders:
+        return as_date(max(folders))
     found = latest_day(lines(spark, tables_dir).select("dt"))
     if found is None:
         raise ValueError("app_log_lines is empty; pass the day to run for explicitly")

@@ -103,8 +103,8 @@ def shop_daily_reports(
     """Nightly shop job for D over the raw partitions it loads.
 
     Writes the clean order, line, user and payment partitions, the SKU
-    dimension, user actions and sale detail for D, the GMV and month-to-date
-    repurchase report rows (replaced on rerun) and upserts GMV into its export.
+    dimension, user actions and sale detail for D, the GMV, conversion and
+    month-to-date repurchase report rows (replaced on rerun) and upserts GMV into its export.
     Returns D's GMV report row (none when D had no actions).
     """
     wh = _warehouse(spark, warehouse)
@@ -131,8 +131,10 @@ def shop_daily_reports(
 
     gmv = B.daily_gmv(W.read_table(spark, f"{wh}/dws_user_action").where(F.col("dt") == F.lit(d)))
     W.replace_partition(gmv, f"{wh}/ads_gmv", dt=d)
+    conversion = B.daily_conversion(start_rows(spark, tables_dir, d, d), W.read_table(spark, f"{wh}/dws_user_action").where(F.col("dt") == F.lit(d)), d)
+    W.replace_partition(conversion, f"{wh}/ads_conversion", dt=d)
     month_lines = SQ.order_lines_created_between(spark, tables_dir, Dt.month_start(d), d)
-    repurchase = B.repurchase_rate(month_lines, dwd("dwd_sku_info"), d)
+    repurchase =B.repurchase_rate(month_lines, dwd("dwd_sku_info"), d)
     W.replace_partition(repurchase, f"{wh}/ads_repurchase", stat_date=d)
     stored = W.read_table(spark, f"{wh}/ads_gmv").where(F.col("dt") == F.lit(d))
     TX.write_text(stored.drop("dt"), f"{wh}/export/daily_gmv/dt={d.isoformat()}")

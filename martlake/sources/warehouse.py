@@ -68,6 +68,13 @@ def read_table(spark: SparkSession, table: str, schema: str | None = None) -> Da
     return reader.parquet(table)
 
 
+def read_partitions(spark: SparkSession, table: str, schema: str, key: str, values: list) -> DataFrame:
+    """Only the partitions ``values`` of ``key``, opened by their paths; without any, no rows."""
+    if not values:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", table).schema(schema).parquet(*[partition_path(table, **{key: v}) for v in values])
+
+
 def partition_values(spark: SparkSession, table: str, key: str) -> set[str]:
     """Values of ``key`` for which ``table`` has a partition folder (a file-system listing, no scan)."""
     if not table_exists(spark, table):
