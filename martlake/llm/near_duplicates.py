@@ -248,10 +248,11 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         slot = F.pmod(F.hash("node"), F.lit(1 if tested is None else HUBS))
         best = F.min(F.struct("used", -F.col("central"), "node", "class")).alias("best")
         hubs = member.groupBy("bucket", slot.alias("slot")).agg(best).where("NOT best.used")
-        hubs = hubs.select("bucket", F.struct("best.node", "best.class").alias("hub"))
-        one = F.struct("node", "class")
-        pairs = member.join(hubs, "bucket").where("class <> hub.class").select(
-            F.least(one, "hub").alias("a"), F.greatest(one, "hub").alias("b")).distinct()
+        hubs = hubs.groupBy("bucket").agg(F.collect_list(F.struct("best.node", "best.class")).alias("hubs"))  # at most HUBS
+        # A text meets all hubs of a bucket in one row; those of its own class have nothing to tell.
+        met = member.join(hubs, "bucket").select(
+            F.struct("node", "class").alias("one"), F.explode(F.filter("hubs", lambda hub: hub["class"] != F.col("class"))).alias("hub"))
+        pairs = met.select(F.least("one", "hub").alias("a"), F.greatest("one", "hub").alias("b")).distinct()
         pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
@@ -268,7 +269,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         renamed = F.coalesce("joined", "class").alias("class")
         classes = materialize(classes.join(merged, "class", "left").select("node", renamed), "classes")
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
-        spent = hubs.select("bucket", F.col("hub.node").alias("node"), F.lit(True).alias("now"))
+        spent = hubs.select("bucket", F.explode("hubs.node").alias("node"), F.lit(True).alias("now"))
         member = materialize(member.join(merged, "class", "left").join(spent, ["bucket", "node"], "left").select(
             "bucket", "node", "central", renamed, (F.col("used") | F.col("now").isNotNull()).alias("used")), "buckets")
         # A bucket whose texts are all in one class has no more to tell.
