@@ -6,6 +6,11 @@
 QUERY is the name of any runnable function in ``martlake.plans`` (for
 example ``active_devices``, ``device_activity_daily`` or
 ``province_top_ads``); ``python -m martlake --list`` prints them.
+
+    python -m martlake watch_ad_clicks --tables DIR --warehouse DIR
+
+counts the ad clicks of the Parquet files that arrive in the first folder,
+and prints them, until it is stopped; the second folder keeps its state.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from martlake.plans import (
     activity_jobs, activity_queries, click_queries, log_jobs, log_queries, shop_jobs, shop_queries, stream_queries,
 )
 from martlake.session import build_session
+from martlake.streaming.clicks import watch_ad_clicks
 
 MODULES = [log_queries, activity_queries, shop_queries, click_queries, log_jobs, activity_jobs, shop_jobs,
            stream_queries]
@@ -52,6 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.list or not args.query:
         print("\n".join(sorted(queries)))
         return 0
+    if args.query == "watch_ad_clicks" and args.tables and args.warehouse:
+        spark = build_session("martlake-watch_ad_clicks", args.master)
+        watch_ad_clicks(spark, args.tables, args.warehouse)
+        spark.streams.awaitAnyTermination()
+        return 0
     if args.query not in queries or not args.tables:
         ap.error("name a runnable query and --tables")
     fn = queries[args.query]

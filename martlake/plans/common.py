@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlake.functions.dates import as_date
 from martlake.operators import logs as L
 from martlake.sources.tables import latest_day, read_table, scan_partitions, table_path
-from martlake.sources.warehouse import partition_values
+from martlake.sources.warehouse import partition_values, table_exists
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,10 +20,15 @@ def run_day(spark: SparkSession, tables_dir: str, day: _dt.date | str | None) ->
     """The day to run for: the given one, else the newest collection day.
 
     A table partitioned by ``dt`` tells it by its folder names, without a scan.
+    Where no app logs are collected, as beside a shop database alone, it is
+    yesterday (UTC).
     """
     if day is not None:
         return as_date(day)
-    folders = partition_values(spark, table_path(tables_dir, "app_log_lines"), "dt") - {"__HIVE_DEFAULT_PARTITION__"}
+    logs = table_path(tables_dir, "app_log_lines")
+    if not table_exists(spark, logs):
+        return _dt.datetime.now(_dt.timezone.utc).date() - _dt.timedelta(days=1)
+    folders = partition_values(spark, logs, "dt") - {"__HIVE_DEFAULT_PARTITION__"}
     if folders:
         return as_date(max(folders))
     found = latest_day(lines(spark, tables_dir).select("dt"))

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from martlake.plans.common import run_day
 from martlake.sources import warehouse as W
 from martlake.sources.tables import scan_partitions
 
@@ -27,3 +28,8 @@ def test_partition_replacement(spark, tmp_path):
     assert sorted(r.dt.day for r in W.read_table(spark, table).collect()) == [2, 3]
     assert W.partition_values(spark, table, "dt") == {"2026-11-01", "2026-11-02", "2026-11-03"}
     assert W.read_table(spark, str(tmp_path / "absent"), "id bigint").count() == 0
+
+
+def test_the_run_day_is_yesterday_without_app_logs(spark, tmp_path):
+    yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+    assert run_day(spark, str(tmp_path), None) == yesterday
