@@ -4,9 +4,11 @@ Benchmark passages become TF-IDF vectors, with document frequencies from the
 whole corpus.  A randomised singular value decomposition, whose products with
 the matrix Spark computes by rows, gives a latent space that holds them.
 Windows of every document are projected into it and compared with all
-passages by cosine, in blocks.  A candidate counts as a leak if the longest
-common subsequence covers nearly the whole passage, or a good part of it
-including its answer, the words it ends with.
+passages, in blocks.  A window is close to a passage if it holds much of the
+passage's weight, whatever else it says, or has a similar direction.  A
+candidate counts as a leak if the longest common subsequence covers nearly the
+whole passage, or a good part of it including its answer, the words it ends
+with.  Items of a few words are leaks where they stand word for word.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 STEP = 32  # words from one window to the next; a window has two steps
 MIN_TERMS = 3  # windows with fewer of the passages' words are close to none
+MIN_IDF = 0.1  # words that every document holds still count
 
 
 def words_of(text: str | None) -> list[str]:
@@ -35,6 +38,12 @@ def spellings(vocabulary: dict[str, int]) -> dict[str, int]:
     return {word + mark: n for word, n in vocabulary.items() for mark in ("", ".", ",")}
 
 
+def parts_of(words: list[str]) -> list[list[str]]:
+    """The words in equal parts that are no longer than a window."""
+    n = -(-len(words) // (2 * STEP))
+    return [words[len(words) * k // n: len(words) * (k + 1) // n] for k in range(n)]
+
+
 def common_length(a: list[str], b: list[str]) -> int:
     """The length of the longest common subsequence, one bit per word of ``a``."""
     where: dict[str, int] = {}
@@ -67,8 +76,8 @@ def document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.nd
     return n[:-1], int(n[-1])
 
 
-def latent_basis(passages: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """The leading right singular vectors of the passages' TF-IDF matrix (words x rank).
+def latent_basis(passages: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, rank: int, min_words: int, rounds: int = 2) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF matrix of the passages' parts (words x rank).
 
     Tasks multiply their rows with the current vectors and back; only sums of
     words x rank numbers leave them.
@@ -79,8 +88,11 @@ def latent_basis(passages: DataFrame, vocabulary: dict[str, int], idf: np.ndarra
             out = np.zeros_like(vectors)
             for batch in batches:
                 for text in batch.column(0):
-                    terms, weights = vector(words_of(text.as_py()), vocabulary, idf)
-                    out[terms] += weights[:, None] * (weights @ vectors[terms])
+                    words = words_of(text.as_py())
+                    for part in parts_of(words) if len(words) >= min_words else []:
+                        terms, weights = vector(part, vocabulary, idf)
+                        weights = weights / np.linalg.norm(weights)
+                        out[terms] += weights[:, None] * (weights @ vectors[terms])
             at = np.flatnonzero(out.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(list(out[at]), pa.list_(pa.float64()))], ["word", "row"])
 
@@ -99,11 +111,38 @@ def latent_basis(passages: DataFrame, vocabulary: dict[str, int], idf: np.ndarra
 
 
 def vector(words: list[str], vocabulary: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of a passage and their weights, of length one together."""
-    counts = Counter(vocabulary[w] for w in words if w in vocabulary)
+    """The terms of a passage and their weights."""
+    counts = Counter(vocabulary[w] for w in words)
     terms = np.fromiter(counts, np.int64, len(counts))
-    weights = np.fromiter(counts.values(), float, len(counts)) * idf[terms]
-    return terms, weights / (np.linalg.norm(weights) or 1.0)
+    return terms, np.fromiter(counts.values(), float, len(counts)) * idf[terms]
+
+
+class Phrases:
+    """Items of a few words, found where they stand word for word."""
+
+    def __init__(self, items: list[tuple[int, list[str]]], vocabulary: dict[str, int], seen: np.ndarray):
+        self.by_word: dict[int, list[tuple[int, int, list[int]]]] = {}
+        for item, words in items:
+            ids = [vocabulary[w] for w in words]
+            rarest = min(range(len(ids)), key=lambda k: seen[ids[k]])
+            self.by_word.setdefault(ids[rarest], []).append((item, rarest, ids))
+        self.looked_up = np.zeros(len(vocabulary) + 1, bool)  # the last entry is for all other words
+        self.looked_up[list(self.by_word)] = True
+
+    def held(self, ids: np.ndarray) -> list[int]:
+        """The items in a text, given the number of each of its words."""
+        out = []
+        at = np.flatnonzero(self.looked_up[ids])
+        for word in np.unique(ids[at]).tolist():
+            places = at[ids[at] == word]
+            for item, rarest, phrase in self.by_word[word]:
+                first = places - rarest
+                first = first[(first >= 0) & (first + len(phrase) <= len(ids))]
+                for k, w in enumerate(phrase):
+                    first = first[ids[first + k] == w]
+                if len(first):
+                    out.append(item)
+        return out
 
 
 @dataclass
@@ -112,9 +151,12 @@ class Passages:
 
     ids: list[int]
     words: list[list[str]]
+    phrases: Phrases
     vocabulary: dict[str, int]
     basis: np.ndarray  # words x rank, each word's row times its idf
-    latent: np.ndarray  # passages x rank, of length one each
+    latent: np.ndarray  # parts x rank, of length one each
+    weight: np.ndarray  # the length each part had
+    passage: np.ndarray  # the passage each part belongs to
     min_cosine: float
     min_covered: float
     min_paraphrased: float
@@ -137,15 +179,17 @@ class Passages:
             at = live[a: a + 4096]
             windows = sums[row[at]] + sums[row[at + 1]]
             size = np.sqrt(np.einsum("wr,wr->w", windows, windows))
-            for w, p in zip(*np.nonzero(windows @ self.latent.T >= self.min_cosine * np.maximum(size, 1e-6)[:, None])):
-                found.setdefault(int(p), set()).add((int(at[w]) - 1) * STEP)
+            least = self.min_cosine * np.maximum(np.minimum(size[:, None], self.weight), 1e-6)
+            for w, p in zip(*np.nonzero(windows @ self.latent.T >= least)):
+                found.setdefault(int(self.passage[p]), set()).add((int(at[w]) - 1) * STEP)
         return found
 
     def leaks(self, text: str | None, forms: dict[str, int]) -> list[dict]:
         said = (text or "").lower().split()
         get = forms.get
-        out = []
-        for p, starts in self.candidates(np.array([get(w, -1) for w in said], np.int64)).items():
+        ids = np.array([get(w, -1) for w in said], np.int64)
+        out = [{"item_id": i, "covered": 1.0, "answered": True} for i in self.phrases.held(ids)]
+        for p, starts in (self.candidates(ids) if self.ids else {}).items():
             passage = self.words[p]
             answer = passage[-self.answer_words:]
             best, answered = 0.0, False
@@ -165,7 +209,6 @@ def benchmark_leaks(
     text_column: str = "text",
     rank: int = 256,
     block: int = 2000,
-    max_document_share: float = 0.1,
     min_cosine: float = 0.5,
     min_covered: float = 0.75,
     min_paraphrased: float = 0.6,
@@ -175,11 +218,12 @@ def benchmark_leaks(
     """The leaks in a text: array of item_id, covered (share of the item's words in order) and answered.
 
     ``benchmark`` has item_id and text.  It is searched for in blocks of
-    ``block`` items, each of which is compared with all of ``docs``.  Words in
-    more than ``max_document_share`` of the documents are not searched by, but
-    count in the comparison.  Items of fewer than ``min_words`` words, empty
-    ones and those without an id are left out: chance would match them.  Null
-    and empty texts have no leaks.
+    ``block`` items, each of which is compared with all of ``docs``.  Words
+    that many documents hold weigh less in the search, but are never left out:
+    a passage may itself be in most documents.  Items of fewer than
+    ``min_words`` words must stand in the text word for word, as chance would
+    match them otherwise.  Items without words or without an id are left out.
+    Null and empty texts have no leaks.
     """
     texts = docs.select(text_column)
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
@@ -188,21 +232,20 @@ def benchmark_leaks(
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)
         rows = [(r.item_id, words_of(r.text)) for r in part.orderBy("item_id", "text").toLocalIterator()]
-        rows = [(i, w) for i, w in rows if len(w) >= min_words]
         vocabulary = {w: n for n, w in enumerate(sorted({x for _, w in rows for x in w}))}
-        if not rows:
+        if not vocabulary:
             continue
         seen, total = document_counts(texts, vocabulary)
-        rare = [w for w, n in vocabulary.items() if seen[n] <= max(max_document_share * total, 1)]
-        idf = np.log((total + 2) / (seen[[vocabulary[w] for w in rare]] + 1))
-        vocabulary = {w: n for n, w in enumerate(rare)}
-        if not rare:
-            continue
-        basis = latent_basis(part.select("text"), vocabulary, idf, rank)
-        latent = np.stack([v[1] @ basis[v[0]] for _, w in rows for v in [vector(w, vocabulary, idf)]])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        passages = Passages([i for i, _ in rows], [w for _, w in rows], vocabulary, (basis * idf[:, None]).astype(np.float32),
-                            latent.astype(np.float32), min_cosine, min_covered, min_paraphrased, answer_words)
+        idf = np.maximum(np.log((total + 2) / (seen + 1)), MIN_IDF)
+        phrases = Phrases([(i, w) for i, w in rows if 0 < len(w) < min_words], vocabulary, seen)
+        rows = [(i, w) for i, w in rows if len(w) >= max(min_words, 1)]
+        basis = latent_basis(part.select("text"), vocabulary, idf, rank, max(min_words, 1)) if rows else np.zeros((len(vocabulary), 1))
+        parts = [(n, *vector(p, vocabulary, idf)) for n, (_, w) in enumerate(rows) for p in parts_of(w)]
+        latent = np.array([weights @ basis[terms] for _, terms, weights in parts]).reshape(-1, basis.shape[1])
+        weight = np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+        passages = Passages([i for i, _ in rows], [w for _, w in rows], phrases, vocabulary, (basis * idf[:, None]).astype(np.float32),
+                            (latent / weight[:, None]).astype(np.float32), weight.astype(np.float32), np.array([n for n, _, _ in parts], np.int64),
+                            min_cosine, min_covered, min_paraphrased, answer_words)
         found.append(_search(passages)(F.col(text_column)))
     kind = "array<struct<item_id:bigint,covered:double,answered:boolean>>"
     return F.flatten(F.array(*found)) if found else F.array().cast(kind)

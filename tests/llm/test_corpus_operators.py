@@ -189,6 +189,24 @@ def test_leaks_are_found_also_paraphrased(spark):
     assert docs.where(F.size(benchmark_leaks.benchmark_leaks(docs, bench.limit(0))) > 0).count() == 0
 
 
+def found_leaks(spark, texts, items):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    leaks = docs.select("doc_id", benchmark_leaks.benchmark_leaks(docs, bench).alias("leaks")).collect()
+    return {(r.doc_id, x.item_id) for r in leaks for x in r.leaks}
+
+
+def test_leaks_shared_by_many_documents_are_found_in_each(spark):
+    rng = np.random.default_rng(5)
+    items = [prose(rng, 30), prose(rng, 30), "short item here", prose(rng, 400)]
+    texts = [prose(rng, 50) + " " + items[0] + " " + prose(rng, 50) for _ in range(20)]
+    texts[3] += " " + items[1]
+    texts[4] += " a short item, here"
+    texts[5] += " short here item"
+    texts[6] += " " + items[3]
+    assert found_leaks(spark, texts, items) == {(i, 0) for i in range(20)} | {(3, 1), (4, 2), (6, 3)}
+
+
 def test_common_subsequence():
     assert benchmark_leaks.common_length("a b c d e".split(), "x a c y e b".split()) == 3
     assert benchmark_leaks.common_length(["a"], []) == 0
