@@ -23,19 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+WORD = re.compile(r"[^\W_]+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words: each character counts as one.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 STEP = 32  # words from one window to the next; a window has two steps
 MIN_TERMS = 3  # windows with fewer of the passages' words are close to none
 MIN_IDF = 0.1  # words that every document holds still count
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
-
-
-def spellings(vocabulary: dict[str, int]) -> dict[str, int]:
-    """The words as white space leaves them: bare, or before a full stop or comma."""
-    return {word + mark: n for word, n in vocabulary.items() for mark in ("", ".", ",")}
+    text = (text or "").lower()
+    return WORD.findall(text if text.isascii() else UNSPACED.sub(r" \g<0> ", text))
 
 
 def parts_of(words: list[str]) -> list[list[str]]:
@@ -61,12 +60,11 @@ def document_counts(texts: DataFrame, vocabulary: dict[str, int]) -> tuple[np.nd
     """In how many texts each word of the vocabulary occurs, and the number of texts."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forms, seen, rows = spellings(vocabulary), np.zeros(len(vocabulary) + 1, np.int64), 0
-        known = forms.keys()
+        seen, rows = np.zeros(len(vocabulary) + 1, np.int64), 0
+        known = vocabulary.keys()
         for batch in batches:
             for text in batch.column(0):
-                held = known & set((text.as_py() or "").lower().split())
-                seen[[forms[w] for w in held]] += 1  # an index given twice counts once
+                seen[[vocabulary[w] for w in known & set(words_of(text.as_py()))]] += 1
                 rows += 1
         seen[-1] = rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(seen))), pa.array(seen)], ["word", "n"])
@@ -184,9 +182,9 @@ class Passages:
                 found.setdefault(int(self.passage[p]), set()).add((int(at[w]) - 1) * STEP)
         return found
 
-    def leaks(self, text: str | None, forms: dict[str, int]) -> list[dict]:
-        said = (text or "").lower().split()
-        get = forms.get
+    def leaks(self, text: str | None) -> list[dict]:
+        said = words_of(text)
+        get = self.vocabulary.get
         ids = np.array([get(w, -1) for w in said], np.int64)
         out = [{"item_id": i, "covered": 1.0, "answered": True} for i in self.phrases.held(ids)]
         for p, starts in (self.candidates(ids) if self.ids else {}).items():
@@ -194,7 +192,7 @@ class Passages:
             answer = passage[-self.answer_words:]
             best, answered = 0.0, False
             for start in starts:
-                near = words_of(" ".join(said[max(0, start - len(passage)): start + 2 * STEP + len(passage)]))
+                near = said[max(0, start - len(passage)): start + 2 * STEP + len(passage)]
                 covered = common_length(passage, near) / len(passage)
                 if covered > best:
                     best, answered = covered, common_length(answer, near) == len(answer)
@@ -255,7 +253,6 @@ def _search(passages: Passages):
     @F.arrow_udf("array<struct<item_id:bigint,covered:double,answered:boolean>>")
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("covered", pa.float64()), ("answered", pa.bool_())]))
-        forms = spellings(passages.vocabulary)
-        return pa.array([passages.leaks(t.as_py(), forms) for t in texts], kind)
+        return pa.array([passages.leaks(t.as_py()) for t in texts], kind)
 
     return search

@@ -207,6 +207,15 @@ def test_leaks_shared_by_many_documents_are_found_in_each(spark):
     assert found_leaks(spark, texts, items) == {(i, 0) for i in range(20)} | {(3, 1), (4, 2), (6, 3)}
 
 
+def test_leaks_are_found_next_to_marks_and_in_scripts_without_spaces(spark):
+    rng = np.random.default_rng(6)
+    words = prose(rng, 30).split()
+    # Made-up characters in a row, not a sentence.
+    unspaced = ["".join(chr(c) for c in rng.integers(0x4E00, 0x9000, 40)) for _ in range(3)]
+    texts = ["<b>" + "</b>?<b>".join(words) + "</b>", unspaced[1] + unspaced[0] + "。" + unspaced[1], unspaced[2], "_" + "_ (_".join(words) + "_)"]
+    assert found_leaks(spark, texts, [" ".join(words), unspaced[0]]) == {(0, 0), (1, 1), (3, 0)}
+
+
 def test_common_subsequence():
     assert benchmark_leaks.common_length("a b c d e".split(), "x a c y e b".split()) == 3
     assert benchmark_leaks.common_length(["a"], []) == 0
