@@ -10,7 +10,8 @@ probability of their weighted Jaccard similarity.  Texts that agree in all
 samples of a band meet in its bucket.  In a bucket every text is compared with
 one other, the hub, not with all: the text that shares most buckets, as the
 original of many copies does.  Where a bucket's texts are not all in one class
-afterwards, they meet again with other hubs, until a round finds no new link.
+afterwards, they meet again with other hubs, until all texts that have not been
+a hub are in one class: then any two texts of different classes have met.
 Equal texts are one text from the start.
 """
 
@@ -33,7 +34,8 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(0x100000001B3)
 ODD_INVERSE = np.uint64(pow(0x100000001B3, -1, 2**64))
 POOL = 4096
-HUBS = 8  # texts that all others of an open bucket are compared with, per round
+HUBS = 8  # texts that all others of an open bucket are compared with in the second round; each later round has as many times more
+MOST_HUBS = 512
 LINKS_A_TASK = 250_000
 BROADCAST_ROWS = 500_000  # ids of at most this many texts (16 bytes each) are broadcast
 
@@ -242,13 +244,19 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         rows.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
         .select("node", profiles(idf, F.col("text")).alias("profile")), "profiles")
     member = open_.select("bucket", "node", "central", F.col("node").alias("class"), F.lit(False).alias("used"))
-    tested = None
+    tested, slots = None, 1
     while True:
         # The first hub settles most buckets; those still open get several at once.
-        slot = F.pmod(F.hash("node"), F.lit(1 if tested is None else HUBS))
-        best = F.min(F.struct("used", -F.col("central"), "node", "class")).alias("best")
-        hubs = member.groupBy("bucket", slot.alias("slot")).agg(best).where("NOT best.used")
-        hubs = hubs.groupBy("bucket").agg(F.collect_list(F.struct("best.node", "best.class")).alias("hubs"))  # at most HUBS
+        free = member.where("NOT used")
+        if slots > HUBS:
+            # What is left are texts beside a bucket's largest class. Once each of them was a hub, that class need not be asked.
+            sizes = free.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
+            largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class"))["class"].alias("largest"))
+            free = free.join(largest, "bucket").where("class <> largest")
+        slot = F.pmod(F.hash("node"), F.lit(slots))
+        best = F.min(F.struct(-F.col("central"), "node", "class")).alias("best")
+        hubs = free.groupBy("bucket", slot.alias("slot")).agg(best)
+        hubs = materialize(hubs.groupBy("bucket").agg(F.collect_list(F.struct("best.node", "best.class")).alias("hubs")), "hubs")  # at most slots
         # A text meets all hubs of a bucket in one row; those of its own class have nothing to tell.
         met = member.join(hubs, "bucket").select(
             F.struct("node", "class").alias("one"), F.explode(F.filter("hubs", lambda hub: hub["class"] != F.col("class"))).alias("hub"))
@@ -262,19 +270,23 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         alike = judged.where(similarities(F.col("x"), F.col("y")) >= min_similarity)
         found = materialize(alike.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "found")
         n = found.count()
-        if not n:
-            break
-        # Only classes that were linked just now are connected anew.
-        merged = materialize(connect(found, 1 + n // LINKS_A_TASK).select(F.col("node").alias("class"), F.col("class").alias("joined")), "merged")
-        renamed = F.coalesce("joined", "class").alias("class")
-        classes = materialize(classes.join(merged, "class", "left").select("node", renamed), "classes")
+        renamed = F.col("class")
+        if n:
+            # Only classes that were linked just now are connected anew.
+            merged = materialize(connect(found, 1 + n // LINKS_A_TASK).select(F.col("node").alias("class"), F.col("class").alias("joined")), "merged")
+            renamed = F.coalesce("joined", "class").alias("class")
+            classes = materialize(classes.join(merged, "class", "left").select("node", renamed), "classes")
+            member = member.join(merged, "class", "left")
         tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
         spent = hubs.select("bucket", F.explode("hubs.node").alias("node"), F.lit(True).alias("now"))
-        member = materialize(member.join(merged, "class", "left").join(spent, ["bucket", "node"], "left").select(
+        member = materialize(member.join(spent, ["bucket", "node"], "left").select(
             "bucket", "node", "central", renamed, (F.col("used") | F.col("now").isNotNull()).alias("used")), "buckets")
-        # A bucket whose texts are all in one class has no more to tell.
-        mixed = member.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        # Hubs have met all others of their bucket. Where the rest is in one class, there is no more to tell.
+        mixed = member.where("NOT used").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
         member = materialize(member.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
+        if member.isEmpty():
+            break
+        slots = min(slots * HUBS, MOST_HUBS)
     member = rows.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     named = member.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return member.join(named, "class").select(F.col("id").alias(id_column), "class_id", "class_size")

@@ -175,6 +175,17 @@ def test_near_duplicates_are_classes_of_similar_texts(spark, odd):
     assert near_duplicates.near_duplicate_classes(odd.limit(0)).count() == 0
 
 
+def test_near_duplicates_meet_also_where_the_first_hub_is_like_neither(spark):
+    hub = prose(np.random.default_rng(13), 200).split()
+    one, two = hub.copy(), hub.copy()
+    for k in (40, 60, 80):
+        one[k] = two[k] = "both"
+    one[100] = "one"
+    two[120] = two[140] = "two"
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((hub, one, two))], "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_leaks_are_found_also_paraphrased(spark):
     rng = np.random.default_rng(4)
     items = [prose(rng, 30) for _ in range(20)]
