@@ -2,8 +2,8 @@
 
 A line is normalised (trimmed, lower-cased, digit runs folded), hashed and
 counted by distinct documents within its host.  Lines above the limits are
-boilerplate.  A document that loses more than the allowed share of its
-characters is depleted.
+boilerplate and taken out of the text.  A document that loses more than the
+allowed share of its characters is depleted.
 
 Everything is a DataFrame expression.  Counting is partially aggregated before
 each shuffle, so a host or line holding a large share of all rows costs one
@@ -76,35 +76,40 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
 
 
+def host_of(host_column: str) -> Column:
+    return F.coalesce(F.col(host_column).cast("string"), F.lit(""))
+
+
 def host_lines(docs: DataFrame, host_column: str, text_column: str) -> DataFrame:
-    """One row per non-blank line: row keys, host, hash of the normalised line, its length."""
+    """One row per non-blank line: row keys, host, position in the text, hash of the normalised line."""
     line = F.trim(F.col("__line"), F.lit(SPACES))
     return (
-        docs.select(*ROW_KEYS, F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("__host"),
-                    F.explode(F.split(F.col(text_column), "\n")).alias("__line"))
-        .select(*ROW_KEYS, "__host", F.xxhash64(F.regexp_replace(F.lower(line), "[0-9]+", "0")).alias("__hash"),
-                F.char_length(line).alias("__chars"))
-        .where("__chars > 0")
+        docs.select(*ROW_KEYS, host_of(host_column).alias("__host"), F.posexplode(F.split(F.col(text_column), "\n")).alias("__at", "__line"))
+        .where(line != "")
+        .select(*ROW_KEYS, "__host", "__at", F.xxhash64(F.regexp_replace(F.lower(line), "[0-9]+", "0")).alias("__hash"))
     )
 
 
-def line_frequency_verdicts(
+def line_chars(text: Column) -> Column:
+    """The characters of all lines, without white space around them."""
+    lengths = F.transform(F.split(text, "\n"), lambda x: F.char_length(F.trim(x, F.lit(SPACES))))
+    return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, x: a + x)
+
+
+def drop_frequent_lines(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
     min_documents: int = 10,
     min_share: float = 0.001,
-    min_left: float = 0.5,
 ) -> DataFrame:
-    """Adds ``boilerplate_share`` (of characters) and ``depleted`` to every row.
+    """Adds ``kept_text``, the text without its boilerplate lines, to every row.
 
     A line is boilerplate where more than ``min_documents`` documents of its
     host hold it and they are more than ``min_share`` of the host's documents.
-    A document keeps at least ``min_left`` of its characters or is depleted.
-    Rows without a host form one host.  Empty and null texts have no lines to
-    lose and are not depleted.  Columns of the input named like the results
-    are replaced.
+    Rows without a host form one host.  The other lines, blank ones included,
+    stay as they are and in order; a null text stays null.
     """
     keyed = with_row_keys(docs, id_column, text_column)
     lines = host_lines(keyed, host_column, text_column)
@@ -114,17 +119,43 @@ def line_frequency_verdicts(
         .where(F.col("__holders") > min_documents)
         .join(hosts, "__host")
         .where(F.col("__holders") > min_share * F.col("__documents"))
-        .select("__host", "__hash", F.lit(True).alias("__frequent"))
-    )
-    lost = (
-        lines.join(frequent, ["__host", "__hash"], "left")
-        .groupBy(*ROW_KEYS)
-        .agg((F.sum(F.when(F.col("__frequent"), F.col("__chars")).otherwise(0)) / F.sum("__chars")).alias("__lost"))
-        .where("__lost > 0")
+        .select("__host", "__hash")
     )
-    share = F.coalesce(F.col("__lost"), F.lit(0.0))
+    dropped = lines.join(frequent, ["__host", "__hash"]).groupBy(*ROW_KEYS).agg(F.collect_set(F.struct("__host", "__at")).alias("__dropped"))
+    text = F.col(text_column)
+    # Rows of the same id and text may differ in their host.
+    here = F.transform(F.filter("__dropped", lambda x: x["__host"] == host_of(host_column)), lambda x: x["__at"])
+
+    def without(ls: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(ls) - 1), here)
+        return F.array_join(F.transform(left, lambda i: F.get(ls, i)), "\n")
+
     return (
-        keyed.drop("boilerplate_share", "depleted").join(lost, ROW_KEYS, "left")
-        .withColumns({"boilerplate_share": share, "depleted": share > 1 - min_left})
-        .drop("__lost", *ROW_KEYS)
+        keyed.join(dropped, ROW_KEYS, "left")
+        .withColumn("kept_text", F.when(F.col("__dropped").isNull(), text).otherwise(let(F.split(text, "\n"), without)))
+        .drop("__dropped", *ROW_KEYS)
     )
+
+
+def line_frequency_verdicts(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    host_column: str = "source",
+    min_documents: int = 10,
+    min_share: float = 0.001,
+    min_left: float = 0.5,
+) -> DataFrame:
+    """Adds ``kept_text``, ``boilerplate_share`` (of characters) and ``depleted`` to every row.
+
+    ``kept_text`` is the text without its boilerplate lines, as
+    ``drop_frequent_lines`` finds them.  A document keeps at least ``min_left``
+    of its characters or is depleted.  Empty and null texts have no lines to
+    lose and are not depleted.  Columns of the input named like the results
+    are replaced.
+    """
+    kept = drop_frequent_lines(docs, id_column, text_column, host_column, min_documents, min_share)
+    text = F.col(text_column)
+    lost = let(line_chars(text), lambda n: (n - line_chars(F.col("kept_text"))) / n)
+    share = F.when(text != F.col("kept_text"), lost).otherwise(F.lit(0.0))
+    return kept.withColumn("boilerplate_share", share).withColumn("depleted", F.col("boilerplate_share") > 1 - min_left)

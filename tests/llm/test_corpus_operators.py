@@ -42,6 +42,8 @@ def test_line_frequency_depletes_copies_above_the_limits(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
     got = {r.doc_id: r.depleted for r in line_rules.line_frequency_verdicts(docs).collect()}
     assert [k for k, v in got.items() if v] == [100, 101, 102]
+    texts = {r.doc_id: r.kept_text for r in line_rules.line_frequency_verdicts(docs).collect()}
+    assert texts == {i: t.removeprefix("shared boilerplate line").removeprefix("\n") if h == "h" else t for i, h, t in rows}
     assert line_rules.line_frequency_verdicts(docs.limit(0)).count() == 0
 
 
