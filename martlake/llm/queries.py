@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm import (
-    benchmark_leaks, byte_bpe, byte_filters, line_rules, line_runs, log_bilinear, near_duplicates, reply_trees, toxicity, warc,
+    benchmark_leaks, byte_bpe, byte_filters, line_rules, line_runs, log_bilinear, near_duplicates, reply_trees, toxicity,
+    turn_repair, vector_codes, virtual_slots, warc,
 )
 from martlake.llm.rows import is_held_out
+from martlake.session import fresh_dir, materialize
 from martlake.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -104,3 +106,54 @@ def leaked_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest doc_id."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """The shard of every document and its place there, with nearly the same number of bytes in every shard."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = virtual_slots.place_rows(docs, F.col("size"), shards, fresh_dir(spark, "slot-map"), content=F.col("text_crc32"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"))
+
+
+def repair_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for every ``conv_id`` of ``conversations``."""
+
+    def turns_with(fault: int) -> Column:
+        return F.size(F.filter("before", lambda t: t["fault"] == fault)).cast("bigint")
+
+    ids = conversations.select("conv_id").distinct()
+    gaps = turns.groupBy(F.col("conv_id").alias("__id")).agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
+    whole = turn_repair.repair(turns).groupBy(F.col("conv_id").alias("__conv")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "turns", "repaired", "edits"))).alias("blocks"), F.sum("cost").alias("cost"))
+    turns_before = F.flatten(F.transform("blocks", lambda b: b["turns"]))
+    said = F.transform(F.flatten(F.transform("blocks", lambda b: b["repaired"])), lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    initials = F.array_join(F.transform("before", lambda t: F.rpad(F.substring(t["role"], 1, 1), 1, " ")), "")
+    digests = whole.withColumn("before", turns_before).select(
+        "__conv", "cost",
+        turns_with(turn_repair.BLANK).alias("blank"), turns_with(turn_repair.DUPLICATE).alias("duplicate"),
+        turns_with(turn_repair.TRUNCATED).alias("truncated"),
+        (F.size("before") - 1 - F.regexp_count(initials, F.lit("(?=su|ua|au)"))).cast("bigint").alias("illegal"),
+        F.array_join(F.transform("blocks", lambda b: b["edits"]), "").alias("audit"),
+        F.sha2(F.array_join(said, "\n").cast("binary"), 256).alias("repaired_sha256"))
+    found = ids.join(digests, F.col("conv_id").eqNullSafe(F.col("__conv")), "left").join(
+        gaps, F.col("conv_id").eqNullSafe(F.col("__id")), "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return found.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code of every usable vector, its exact error, and the error summed over all vectors of its label."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    scaled = vector_codes.scaled_vectors(vectors, "embedding")
+    books = vector_codes.fit_codebooks(scaled)
+    coded = materialize(vector_codes.encode(scaled, books).drop("scaled"), "vector-codes")
+    per_label = coded.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("__label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
