@@ -7,7 +7,7 @@ their JSON text as written are read with :func:`texts`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 _AFTER = "~end"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON permits a key to be repeated in an object: its last value counts, in variants as in ``from_json``."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON value.
 
@@ -31,6 +36,12 @@ def texts(text: Column, keys: list[str]) -> Column:
     return F.from_json(text, T.StructType([T.StructField(k, T.StringType()) for k in keys]))
 
 
+def texts_of(text: Column, key: str, keys: list[str]) -> Column:
+    """The named fields of the object under ``key``, as :func:`texts`; null where there is no object."""
+    inner = T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return F.from_json(text, T.StructType([T.StructField(key, inner)])).getField(key)
+
+
 def _path(keys: tuple[str, ...]) -> str:
     """A variant path with every key quoted, e.g. ``$['cm']['mid']``."""
     return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)

@@ -401,7 +401,7 @@ def approx_active_devices(start_rows: DataFrame, cal: DataFrame, lg_k: int = 14)
     sketches = (
         start_rows.where(F.col("mid_id").isNotNull())
         .groupBy("dt")
-        .agg(F.hll_sketch_agg("mid_id", lg_k).alias("sk"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("d"), "mid_id"), lg_k).alias("sk"))  # a sketch skips empty texts
     )
     c = cal.select(F.col("dt").alias("d"))
 

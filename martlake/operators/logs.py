@@ -1,8 +1,7 @@
 """App log operators: validate, route and flatten raw collector lines.
 
 Every function takes the raw lines ``(line_id, file_name, dt, line)`` — any
-subset of days — and is a narrow, per-row plan: no shuffle, one JSON parse
-per line, whole-stage code generation throughout.  Callers restrict the days
+subset of days — and is a narrow, per-row plan without a shuffle.  Callers restrict the days
 first (``sources.tables.scan_partitions``) so the filter reaches the scan.
 """
 
@@ -65,8 +64,10 @@ def start_log(lines: DataFrame) -> DataFrame:
     """One row of 23 named fields per accepted start line, keeping the line's ``dt``.
 
     Values come from top-level JSON keys: null when missing, JSON null or when
-    the line is not one valid JSON object; non-strings as their JSON text.
+    the line is not one valid JSON object; non-strings as their JSON text.  Of
+    a repeated key the last value counts.
     """
+    J.accept_repeated_keys(lines.sparkSession)
     line = F.col("line")
     names = {**{key: name for key, name in COMMON_FIELDS}, **{key: key for key in START_FIELDS}}
     v = J.texts(F.when(J.parse(line).isNotNull(), line), list(names))
@@ -87,6 +88,7 @@ def _envelopes(lines: DataFrame) -> DataFrame:
     ``et_text`` holds each ``et`` element as compact JSON in its original key
     order; the variant ``v`` answers every typed question about the body.
     """
+    J.accept_repeated_keys(lines.sparkSession)
     line = F.col("line")
     common = [J.string_or_empty(F.col("v"), "cm", key).alias(name) for key, name in COMMON_FIELDS]
     body = T.event_body(line)
@@ -161,7 +163,7 @@ def event_detail(events: DataFrame, name: str) -> DataFrame:
     """One event table from base events, whose ``event_json`` holds the payload as written."""
     payload = EVENT_PAYLOADS[name]
     keys = list(dict.fromkeys(k for _, key, _ in payload for k in key.split("|")))
-    kv = J.texts(J.texts(F.col("event_json"), ["kv"]).getField("kv"), keys)
+    kv = J.texts_of(F.col("event_json"), "kv", keys)
     common = [c for _, c in COMMON_FIELDS]
     return (
         events.where(F.col("event_name") == F.lit(name))
@@ -174,6 +176,15 @@ def event_detail(events: DataFrame, name: str) -> DataFrame:
     )
 
 
+def event_payloads(lines: DataFrame, names: list[str], keys: list[str]) -> DataFrame:
+    """The events of the given names with the common fields and the given payload keys as text, in one pass."""
+    return (
+        _events(lines).where(F.col("event_name").isin(names))
+        .withColumn("kv", J.texts_of(F.col("event_json"), "kv", keys))
+        .select("dt", "event_name", *[c for _, c in COMMON_FIELDS if c not in keys], *[F.col("kv").getField(k).alias(k) for k in keys])
+    )
+
+
 def event_log(lines: DataFrame, name: str) -> DataFrame:
     """A per-event detail table straight from raw lines."""
     return event_detail(_events(lines), name)
