@@ -8,9 +8,7 @@ total reaches the threshold is banned for all later batches.
 Until a user is banned, all of their clicks are kept, so the ban batch is
 simply the first batch in which one of their cumulative per-day, per-ad
 counts reaches the threshold.  That turns the feedback loop into one
-windowed running sum over batches — no iteration over batches — and the same
-function serves a whole backfill and each micro-batch of the stream (given
-the totals and bans carried over from earlier micro-batches).
+windowed running sum over batches, without iterating over batches.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ def judge_clicks(raw: DataFrame) -> DataFrame:
     t = C.tokens(F.col("value"))
     ts = C.click_minute(F.get(t, 0))
     return raw.select(
-        "msg_id", "arrival_time", "value",
+        "*",
         C.rejection_reason(F.col("value")).alias("reason"),
         ts.alias("ts"),
         utc_date(ts).alias("click_date"),
@@ -56,54 +54,26 @@ def with_batch(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn("batch_id", C.batch_id(F.col("arrival_time")))
 
 
-def ban_batches(
-    candidates: DataFrame,
-    prior_totals: DataFrame | None = None,
-    threshold: int = C.BAN_THRESHOLD,
-) -> DataFrame:
+def ban_batches(clicks: DataFrame, threshold: int = C.BAN_THRESHOLD) -> DataFrame:
     """(user_id, ban_batch): the first batch in which a running per-day, per-ad total reaches ``threshold``.
 
-    ``candidates`` are clicks with ``batch_id`` by users not banned before;
-    ``prior_totals`` (click_date, user_id, ad_id, clicks) are kept clicks of
-    earlier micro-batches.  Clicks are pre-aggregated per batch, so the
-    window over one key holds at most one row per 5-second batch.
+    Clicks are pre-aggregated per batch, so the window over one key holds at
+    most one row per 5-second batch.
     """
-    per_batch = candidates.groupBy(*KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
-    if prior_totals is not None:
-        base = prior_totals.select(*KEY, F.col("clicks").alias("base"))
-        per_batch = per_batch.join(base, KEY, "left")
-    else:
-        per_batch = per_batch.withColumn("base", F.lit(0).cast("bigint"))
+    per_batch = clicks.groupBy(*KEY, "batch_id").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_batch.withColumn("total", F.coalesce("base", F.lit(0)) + F.sum("n").over(w))
+    running = per_batch.withColumn("total", F.sum("n").over(w))
     return running.where(F.col("total") >= threshold).groupBy("user_id").agg(F.min("batch_id").alias("ban_batch"))
 
 
-def apply_blacklist(
-    clicks: DataFrame,
-    prior_totals: DataFrame | None = None,
-    prior_bans: DataFrame | None = None,
-    threshold: int = C.BAN_THRESHOLD,
-) -> tuple[DataFrame, DataFrame]:
-    """Kept clicks (with ``batch_id``) and the new bans for a run of batches.
-
-    A user's clicks in the batch that triggers the ban are still kept.
-    """
+def drop_blacklisted(clicks: DataFrame, threshold: int = C.BAN_THRESHOLD) -> DataFrame:
+    """Kept clicks with their ``batch_id``; those of the batch that brings a ban are still kept."""
     clicks = clicks if "batch_id" in clicks.columns else with_batch(clicks)
-    if prior_bans is None:
-        bans = ban_batches(clicks, prior_totals, threshold)
-        known = bans
-    else:
-        # A run may start inside the batch that brought a ban: its clicks still count, as long as that batch lasts.
-        prior = prior_bans.groupBy("user_id").agg(F.min("ban_batch").alias("ban_batch"))
-        bans = ban_batches(clicks.join(prior, "user_id", "left_anti"), prior_totals, threshold)
-        known = bans.unionByName(prior)
-    kept = (
-        clicks.join(known, "user_id", "left")
+    return (
+        clicks.join(ban_batches(clicks, threshold), "user_id", "left")
         .where(F.col("ban_batch").isNull() | (F.col("batch_id") <= F.col("ban_batch")))
         .select(*CLICK_COLUMNS, "batch_id")
     )
-    return kept, bans
 
 
 def kept_counts(clicks: DataFrame, keys: list[str], threshold: int = C.BAN_THRESHOLD) -> DataFrame:
@@ -124,12 +94,8 @@ def kept_counts(clicks: DataFrame, keys: list[str], threshold: int = C.BAN_THRES
     )
 
 
-def drop_blacklisted(clicks: DataFrame, threshold: int = C.BAN_THRESHOLD) -> DataFrame:
-    return apply_blacklist(clicks, threshold=threshold)[0]
-
-
 def update_blacklist(clicks: DataFrame, threshold: int = C.BAN_THRESHOLD) -> DataFrame:
-    return apply_blacklist(clicks, threshold=threshold)[1]
+    return ban_batches(clicks if "batch_id" in clicks.columns else with_batch(clicks), threshold)
 
 
 def user_ad_clicks(kept: DataFrame) -> DataFrame:

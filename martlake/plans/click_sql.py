@@ -81,3 +81,7 @@ SELECT click_date, province, ad_id, count(*)::BIGINT AS all_clicks, count(*) FIL
 FROM flag GROUP BY ALL"""
 
 AD_CLICK_REALTIME = ACCUMULATE_CLICKS
+
+KEPT_CLICKS_STREAM = f"""WITH {BLACKLIST}
+SELECT k.batch_id, k.msg_id, l.topic_partition, k.arrival_time, l.value, k.click_date, k.user_id, k.ad_id
+FROM kept k JOIN ad_click_lines l USING (msg_id)"""

@@ -158,3 +158,5 @@ START_LOG_STREAM = f"WITH {START_CTES} SELECT * FROM start_rows"
 
 BASE_EVENT_LOG_STREAM = f"""WITH {envelopes("TRUE")}
 SELECT line_id, pos, {_COMMON_NAMES}, event_name, event_json, server_time, dt FROM events"""
+
+REJECTED_LOG_LINES_STREAM = REJECTED_LOG_LINES

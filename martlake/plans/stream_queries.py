@@ -52,6 +52,18 @@ def ad_click_realtime(spark: SparkSession, tables_dir: str, state_dir: str | Non
     return _clicks_job(spark, tables_dir, state_dir).click_totals()
 
 
+def kept_clicks_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Run the job; returns every click it kept with its batch and raw message, to check bans against the topic."""
+    return _clicks_job(spark, tables_dir, state_dir).kept_clicks()
+
+
+def rejected_log_lines_stream(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load every collected file; returns the quarantined lines with their reason."""
+    wh = warehouse or fresh_dir(spark, "stream-warehouse")
+    SL.load_raw_logs(_lines(spark, tables_dir), wh)
+    return SL.quarantine(spark, wh)
+
+
 def publish_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the job and return what it published: region counts, top ads and the minute trend, tagged."""
     job = _clicks_job(spark, tables_dir, state_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def partition_path(table: str, **keys) -> str:
@@ -75,6 +76,42 @@ def read_partitions(spark: SparkSession, table: str, schema: str, key: str, valu
     return spark.read.option("basePath", table).schema(schema).parquet(*[partition_path(table, **{key: v}) for v in values])
 
 
+def replace_versions(df: DataFrame, table: str, key: str, version: int) -> None:
+    """Write each value of ``key`` in ``df`` as its partition's version ``version``; other versions and values stay.
+
+    Rows are first brought together by ``key``, so that a partition gets few files.
+    """
+    replace_partitions(df.withColumn("version", F.lit(version)).hint("rebalance", key), table, key, "version")
+
+
+def newest_versions(spark: SparkSession, table: str, key: str, before: int, values: list | None = None) -> dict[str, int]:
+    """The newest version below ``before`` of each value of ``key``, of all or only of the given values."""
+    wanted = "*" if values is None else "{" + ",".join(map(_fmt, values)) + "}"
+    pattern, store = _store(spark, f"{table}/{key}={wanted}/version=*")
+    found: dict[str, int] = {}
+    for folder in store.globStatus(pattern) or []:
+        value, version = str(folder.getPath()).split("/")[-2:]
+        value, number = value[len(key) + 1:], int(version[len("version="):])
+        if number < before:
+            found[value] = max(number, found.get(value, number))
+    return found
+
+
+def read_versions(spark: SparkSession, table: str, schema: str, key: str, before: int, values: list | None = None) -> DataFrame:
+    """The rows of the newest versions below ``before``, opened by their paths: no other folder is read."""
+    paths = [partition_path(table, **{key: v, "version": n})
+             for v, n in newest_versions(spark, table, key, before, values).items()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", table).schema(schema + ", version int").parquet(*paths).drop("version")
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder; callers pass only what they wrote themselves in the same run."""
+    found, store = _store(spark, path)
+    store.delete(found, True)
+
+
 def partition_values(spark: SparkSession, table: str, key: str) -> set[str]:
     """Values of ``key`` for which ``table`` has a partition folder (a file-system listing, no scan)."""
     if not table_exists(spark, table):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions import logtext as T
 from martlake.operators import activity as A
 from martlake.operators import logs as L
 from martlake.sources import warehouse as W
@@ -58,6 +59,11 @@ def raw_logs(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The rejected lines: line_id, dt, line, topic and reason."""
+    return collected_lines(spark, warehouse, "rejected").select("line_id", "dt", "line", T.topic(F.col("line")).alias("topic"), "reason")
+
+
 def start_log_stream(stream: DataFrame, warehouse: str, trigger: dict | None = None, wait: bool = True):
     """Append start-log detail rows to ``start_log`` partitioned by ``dt`` as files arrive."""
     q = _file_sink(L.start_log(stream), f"{warehouse}/start_log", f"{warehouse}/_checkpoints/start_log",

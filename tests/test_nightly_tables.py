@@ -5,7 +5,6 @@ import datetime as dt
 from martlake.operators import ads
 from martlake.plans import activity_jobs, click_queries, log_queries, shop_jobs, shop_queries
 from martlake.plans.common import run_day
-from martlake.streaming.clicks import AdClickJob
 
 
 def rows(df, columns=None):
@@ -42,14 +41,3 @@ def test_trend_keeps_the_last_hour(spark):
     clicks = spark.createDataFrame([(t, 7) for t in at], "ts timestamp, ad_id bigint")
     assert rows(ads.last_minutes(ads.clicks_per_minute(clicks))) == [(at[1], 7, 1), (at[2], 7, 2)]
     assert rows(ads.last_minutes(ads.clicks_per_minute(clicks.limit(0)))) == []
-
-
-def test_click_state_opens_the_newest_snapshot_and_later_epochs_only(spark, small, tmp_path):
-    clicks = spark.read.parquet(f"{small}/ad_click_lines.parquet")
-    first, second = clicks.approxQuantile("msg_id", [0.4, 0.8], 0.0)
-    job = AdClickJob(spark, str(tmp_path / "state"), compact_every=2)
-    for epoch, part in enumerate((f"msg_id <= {first}", f"msg_id > {first} AND msg_id <= {second}", f"msg_id > {second}")):
-        job.process(clicks.where(part), epoch)
-    files = job.click_totals().inputFiles()
-    assert files and all("/upto=1/click_date=" in f or "/epoch=2/" in f for f in files)
-    assert rows(job.click_totals()) == rows(click_queries.accumulate_clicks(spark, small), job.click_totals().columns)
