@@ -29,20 +29,44 @@ def _days(n: int) -> _dt.timedelta:
     return _dt.timedelta(days=n)
 
 
+# Marks a device's row among its values, so that a device without any value stays.
+_PRESENT = -1
+
+
+def _gather(rows: DataFrame, values: Column, keys: tuple[str, ...]) -> DataFrame:
+    """One row per device (and ``keys``) with sorted sets, from (field, value) pairs.
+
+    Values are made distinct as rows of their own, spread by device, field and
+    value.  So a device with a large share of the lines is deduplicated by many
+    tasks, and only its distinct values meet in one row.
+    """
+    entry = F.inline(F.concat(F.array(F.struct(F.lit(_PRESENT).alias("field"), F.lit("").alias("value"))), values))
+    distinct = rows.select("mid_id", *keys, entry).where(F.col("value").isNotNull()).distinct()
+    gathered = distinct.groupBy("mid_id", *keys).agg(F.array_sort(F.collect_list(F.struct("field", "value"))).alias("values"))
+
+    def of(field: int) -> Column:
+        return F.transform(F.filter("values", lambda v: v["field"] == field), lambda v: v["value"])
+
+    return gathered.select("mid_id", *keys, *[of(i).alias(c) for i, c in enumerate(SUMMARY_COLUMNS)])
+
+
 def device_sets(start_rows: DataFrame, *keys: str) -> DataFrame:
     """One row per device (and ``keys``) with each of the 16 other common fields as a sorted set.
 
     Sets are arrays of distinct non-null values in code-point order; they
     roll up exactly from days to weeks and months, unlike their joined text.
     """
-    return start_rows.groupBy("mid_id", *keys).agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in SUMMARY_COLUMNS])
+    values = F.array(*[F.struct(F.lit(i).alias("field"), F.col(c).alias("value")) for i, c in enumerate(SUMMARY_COLUMNS)])
+    return _gather(start_rows, values, keys)
 
 
 def rollup_sets(day_sets: DataFrame, *keys: str) -> DataFrame:
     """Merge per-day sets into one set per device (and ``keys``) over the days given."""
-    return day_sets.groupBy("mid_id", *keys).agg(
-        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in SUMMARY_COLUMNS]
-    )
+
+    def entries(field: int, column: str) -> Column:
+        return F.transform(column, lambda v: F.struct(F.lit(field).alias("field"), v.alias("value")))
+
+    return _gather(day_sets, F.concat(*[entries(i, c) for i, c in enumerate(SUMMARY_COLUMNS)]), keys)
 
 
 def joined_sets(sets: DataFrame) -> DataFrame:
@@ -89,6 +113,14 @@ def device_day_history(start_rows: DataFrame) -> DataFrame:
     return device_summary(start_rows, "dt").select("mid_id", *SUMMARY_COLUMNS, "dt")
 
 
+def device_week_history(start_rows: DataFrame) -> DataFrame:
+    """The device/week summary of every week at once; weeks run from Monday to Sunday."""
+    weeks = device_summary(start_rows.withColumn("monday_date", D.week_monday(F.col("dt"))), "monday_date")
+    sunday = F.date_add("monday_date", 6)
+    return weeks.select("mid_id", *SUMMARY_COLUMNS, "monday_date", sunday.alias("sunday_date"),
+                        F.concat_ws("_", F.col("monday_date").cast("string"), sunday.cast("string")).alias("wk_dt"))
+
+
 def new_devices(start_rows: DataFrame, day: _dt.date | None = None) -> DataFrame:
     """First-seen table: each device active up to ``day`` with its first active day."""
     rows = start_rows if day is None else start_rows.where(F.col("dt") <= F.lit(day))

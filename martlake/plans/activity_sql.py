@@ -39,6 +39,12 @@ FROM start_rows, params WHERE dt BETWEEN m1 AND d GROUP BY mid_id, d"""
 DEVICE_DAY_HISTORY = f"""WITH {START_CTES}
 SELECT mid_id, {_SETS}, dt FROM start_rows GROUP BY mid_id, dt"""
 
+DEVICE_WEEK_HISTORY = f"""WITH {START_CTES},
+weeks AS (SELECT *, CAST(date_trunc('week', dt) AS DATE) AS mon FROM start_rows)
+SELECT mid_id, {_SETS}, mon AS monday_date, CAST(mon + 6 AS DATE) AS sunday_date,
+       strftime(mon, '%Y-%m-%d') || '_' || strftime(CAST(mon + 6 AS DATE), '%Y-%m-%d') AS wk_dt
+FROM weeks GROUP BY mid_id, mon"""
+
 NEW_DEVICES = f"""{BASE}
 SELECT mid_id, min(dt) AS create_date FROM start_rows, params WHERE dt <= d GROUP BY mid_id"""
 

@@ -1,6 +1,7 @@
 """Device activity reports on hand-made start rows, checked against direct counts."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -103,3 +104,20 @@ def test_combined_reports_equal_single_reports(request, spark, which):
                          ("churned_devices", A.churned_devices), ("returning_devices", A.returning_devices),
                          ("three_week_devices", A.three_week_devices), ("streak_devices", A.streak_devices)]:
         assert one(combined[name]) == one(single(rows_, d)), name
+
+
+def test_value_sets_of_a_busy_device_are_spread(spark):
+    """Start rows made up for the test: one device sends a third of them, each with its own time."""
+    values = {c: None for c in A.SUMMARY_COLUMNS}
+    sent = [("busy", D, {**values, "app_time": str(i % 900), "os": "ß" if i % 2 else "a"}) for i in range(1000)]
+    sent += [(f"d{i}", D, {**values, "lang": "en"}) for i in range(1999)] + [(None, D, values)]
+    schema = "mid_id string, dt date, " + ", ".join(f"{c} string" for c in A.SUMMARY_COLUMNS)
+    starts = spark.createDataFrame([(m, d, *v.values()) for m, d, v in sent], schema)
+    got = {r.mid_id: r for r in A.device_day(starts, D).collect()}
+    assert len(got) == 2001
+    assert got["busy"].app_time == "|".join(sorted(map(str, range(900)))) and got["busy"].os == "a|ß" and got["busy"].lang == ""
+    assert got["d5"].lang == "en" and got[None].lang == ""
+    by_week = A.device_week(starts, D).drop("monday_date", "sunday_date", "wk_dt")
+    assert sorted(map(tuple, A.joined_sets(A.rollup_sets(A.device_sets(starts, "dt"))).collect()), key=str) == sorted(map(tuple, by_week.collect()), key=str)
+    plan = A.device_day(starts, D)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(mid_id#\d+, field#\d+, value#\d+", plan)
