@@ -97,48 +97,56 @@ def _ods(spark: SparkSession, raw: dict[str, str], name: str, day: _dt.date) ->
     return W.read_table(spark, raw[name]).where(F.col("dt") == F.lit(day)).drop("dt")
 
 
+def store_shop_tables(spark: SparkSession, tables_dir: str, wh: str, day: _dt.date) -> None:
+    """Extract, land and load the day's raw shop tables, and write its clean tables and SKU dimension."""
+    raw = land_and_load(spark, tables_dir, wh, day)
+    ods = {name: _ods(spark, raw, name, day) for name in SHOP_TABLE_NAMES}
+    W.replace_partition(B.clean_orders(ods["order_info"]), f"{wh}/dwd_order_info", dt=day)
+    W.replace_partition(B.clean_order_lines(ods["order_detail"]), f"{wh}/dwd_order_detail", dt=day)
+    W.replace_partition(B.clean_users(ods["user_info"]), f"{wh}/dwd_user_info", dt=day)
+    W.replace_partition(B.clean_payments(ods["payment_info"]), f"{wh}/dwd_payment_info", dt=day)
+    dim = B.sku_dimension(ods["sku_info"], ods["base_category3"], ods["base_category2"], ods["base_category1"], day)
+    W.replace_partition(dim, f"{wh}/dwd_sku_info", dt=day)
+
+
+def report_shop(
+    spark: SparkSession, tables_dir: str, wh: str, day: _dt.date, comments: DataFrame, visits: DataFrame
+) -> None:
+    """Write the day's user actions and sale detail, its GMV, conversion and repurchase reports, and their exports.
+
+    ``comments`` are the day's comment events, ``visits`` its device or start-log rows.
+    """
+
+    def of_day(name: str) -> DataFrame:
+        return W.read_table(spark, f"{wh}/{name}").where(F.col("dt") == F.lit(day))
+
+    orders = of_day("dwd_order_info").where(Dt.on_utc_day(F.col("create_time"), day))
+    W.replace_partition(B.user_action(orders, of_day("dwd_payment_info"), comments), f"{wh}/dws_user_action", dt=day)
+    sales = B.sale_detail(of_day("dwd_order_detail"), of_day("dwd_user_info"), of_day("dwd_sku_info"), day)
+    W.replace_partition(sales, f"{wh}/dws_sale_detail", dt=day)
+
+    W.replace_partition(B.daily_gmv(of_day("dws_user_action")), f"{wh}/ads_gmv", dt=day)
+    W.replace_partition(B.daily_conversion(visits, of_day("dws_user_action"), day), f"{wh}/ads_conversion", dt=day)
+    month_lines = SQ.order_lines_created_between(spark, tables_dir, Dt.month_start(day), day)
+    W.replace_partition(B.repurchase_rate(month_lines, of_day("dwd_sku_info"), day), f"{wh}/ads_repurchase", stat_date=day)
+    for table, export in (("ads_gmv", "daily_gmv"), ("ads_conversion", "daily_conversion")):
+        TX.write_text(of_day(table).drop("dt"), f"{wh}/export/{export}/dt={day.isoformat()}")
+
+
 def shop_daily_reports(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None, day: _dt.date | str | None = None
 ) -> DataFrame:
-    """Nightly shop job for D over the raw partitions it loads.
+    """Nightly shop job for D: raw and clean tables, summaries, reports and exports, replaced on rerun.
 
-    Writes the clean order, line, user and payment partitions, the SKU
-    dimension, user actions and sale detail for D, the GMV, conversion and
-    month-to-date repurchase report rows (replaced on rerun) and upserts GMV into its export.
     Returns D's GMV report row (none when D had no actions).
     """
     wh = _warehouse(spark, warehouse)
     d = run_day(spark, tables_dir, day)
-    raw = land_and_load(spark, tables_dir, wh, d)
-    ods = {name: _ods(spark, raw, name, d) for name in SHOP_TABLE_NAMES}
-
-    W.replace_partition(B.clean_orders(ods["order_info"]), f"{wh}/dwd_order_info", dt=d)
-    W.replace_partition(B.clean_order_lines(ods["order_detail"]), f"{wh}/dwd_order_detail", dt=d)
-    W.replace_partition(B.clean_users(ods["user_info"]), f"{wh}/dwd_user_info", dt=d)
-    W.replace_partition(B.clean_payments(ods["payment_info"]), f"{wh}/dwd_payment_info", dt=d)
-    dim = B.sku_dimension(ods["sku_info"], ods["base_category3"], ods["base_category2"], ods["base_category1"], d)
-    W.replace_partition(dim, f"{wh}/dwd_sku_info", dt=d)
-
-    def dwd(name: str) -> DataFrame:
-        return W.read_table(spark, f"{wh}/{name}").where(F.col("dt") == F.lit(d))
-
-    orders = dwd("dwd_order_info").where(Dt.on_utc_day(F.col("create_time"), d))
+    store_shop_tables(spark, tables_dir, wh, d)
     comments = L.event_log(day_lines(spark, tables_dir, d), "comment")
-    actions = B.user_action(orders, dwd("dwd_payment_info"), comments)
-    W.replace_partition(actions, f"{wh}/dws_user_action", dt=d)
-    sales = B.sale_detail(dwd("dwd_order_detail"), dwd("dwd_user_info"), dwd("dwd_sku_info"), d)
-    W.replace_partition(sales, f"{wh}/dws_sale_detail", dt=d)
-
-    gmv = B.daily_gmv(W.read_table(spark, f"{wh}/dws_user_action").where(F.col("dt") == F.lit(d)))
-    W.replace_partition(gmv, f"{wh}/ads_gmv", dt=d)
-    conversion = B.daily_conversion(start_rows(spark, tables_dir, d, d), W.read_table(spark, f"{wh}/dws_user_action").where(F.col("dt") == F.lit(d)), d)
-    W.replace_partition(conversion, f"{wh}/ads_conversion", dt=d)
-    month_lines = SQ.order_lines_created_between(spark, tables_dir, Dt.month_start(d), d)
-    repurchase =B.repurchase_rate(month_lines, dwd("dwd_sku_info"), d)
-    W.replace_partition(repurchase, f"{wh}/ads_repurchase", stat_date=d)
-    stored = W.read_table(spark, f"{wh}/ads_gmv").where(F.col("dt") == F.lit(d))
-    TX.write_text(stored.drop("dt"), f"{wh}/export/daily_gmv/dt={d.isoformat()}")
-    return stored.select("dt", "gmv_count", "gmv_amount", "payment_amount")
+    report_shop(spark, tables_dir, wh, d, comments, start_rows(spark, tables_dir, d, d))
+    return W.read_table(spark, f"{wh}/ads_gmv").where(F.col("dt") == F.lit(d)).select(
+        "dt", "gmv_count", "gmv_amount", "payment_amount")
 
 
 def append_report(

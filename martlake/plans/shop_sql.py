@@ -6,6 +6,7 @@ collection day of the app logs, as in the queries' default.
 
 from __future__ import annotations
 
+from martlake.plans.activity_sql import ACTIVE_DEVICES
 from martlake.plans.log_sql import RUN_DAY, envelopes
 
 
@@ -165,3 +166,9 @@ def _recent_gmv(days_back: int) -> str:
 
 APPEND_REPORT = _recent_gmv(1)
 EXPORT_REPORTS_UPSERT = _recent_gmv(6)
+
+NIGHTLY_WAREHOUSE = f"""
+WITH a AS ({ACTIVE_DEVICES}), c AS ({DAILY_CONVERSION}), g AS ({DAILY_GMV})
+SELECT a.dt, day_count, wk_count, mn_count, is_weekend, is_monthend, orderers, order_ratio, payers, pay_ratio,
+       gmv_count, gmv_amount, payment_amount
+FROM a JOIN c ON c.dt = a.dt LEFT JOIN g ON g.dt = a.dt"""
