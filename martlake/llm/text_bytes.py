@@ -40,9 +40,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, folds: in
         .orderBy(F.xxhash64("__id"), "__id").limit(max_rows)
     )
     # The sample's ids are bounded by max_rows, so they may be broadcast.
-    rows = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("__id"))
+    rows = docs.select(F.col(id_column).alias("__doc"), F.coalesce(text_column, F.lit("")).alias("text")).join(
+        F.broadcast(chosen), F.col("__doc") == F.col("__id"))
     if max_chars is not None:
-        rows = rows.where(F.coalesce(F.char_length(text_column), F.lit(0)) <= max_chars)
+        rows = rows.where(F.char_length("text") <= max_chars)
     return materialize(rows.select(
-        F.coalesce(F.col(text_column), F.lit("")).alias("text"), "label",
+        "text", "label",
         (F.pmod(F.xxhash64("__id", F.lit(1)), F.lit(2))).cast("int").alias("half")), "labelled-sample")

@@ -4,7 +4,9 @@ A text's evidence is the difference of its log-likelihoods under both models,
 divided by its length.  The toxic model adds its own n-gram counts to the
 counts both classes share, so an expression that toxic texts hold too rarely
 to judge is about as likely under either model, while one that ordinary texts
-lack stands out.  Byte n-grams also catch inflected forms of a word.
+lack stands out.  Byte n-grams also catch inflected forms of a word.  Spark
+counts the n-grams and works out all probabilities; what reaches the tasks is
+one number for each n-gram and context of the sample.
 A logistic curve, fitted to texts the models had not seen, turns the evidence
 into a probability.
 """
@@ -13,13 +15,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.text_bytes import labelled_sample, lower_ascii, utf8_bytes
+from martlake.session import materialize
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -40,11 +45,6 @@ def low_bytes(keys: np.ndarray, n: int) -> np.ndarray:
     return keys & np.uint64((1 << (8 * n)) - 1)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    unique, at = np.unique(keys, return_inverse=True)
-    return unique, np.stack([np.bincount(at, c, len(unique)) for c in counts]), at
-
-
 @dataclass
 class Level:
     """One order of both models: log ratio of each n-gram, and of the backoff weight of each context."""
@@ -58,25 +58,18 @@ class Level:
 class ClassModels:
     """The log ratio of both models for every n-gram, resolved by backing off where it is unseen."""
 
-    def __init__(self, keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
-        order = np.argsort(keys)
-        counts = np.stack([toxic + ordinary, ordinary])[:, order].astype(float)
-        levels = {ORDER: (keys[order], counts)}
-        for n in range(ORDER - 1, 0, -1):  # below the top: in how many different contexts an n-gram was seen
-            wider, seen = levels[n + 1]
-            levels[n] = _summed(low_bytes(wider, n), (seen > 0).astype(float))[:2]
-        self.levels: list[Level] = []
-        lower: tuple[np.ndarray, np.ndarray] | None = None
-        for n in range(1, ORDER + 1):
-            grams, seen = levels[n]
-            contexts, total, at = _summed(grams >> np.uint64(8), seen)
-            kinds = np.stack([np.bincount(at, s > 0, len(contexts)) for s in seen])
-            weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            below = lower[1][:, np.searchsorted(lower[0], low_bytes(grams, n - 1))] if lower else 1 / 256
-            p = np.maximum(seen - DISCOUNT, 0) / np.maximum(total[:, at], 1) + weight[:, at] * below
-            lower = (grams, p)
-            self.levels.append(Level(grams, np.log(p[0] / p[1]).astype(np.float32), contexts,
-                                     np.log(weight[0] / weight[1]).astype(np.float32)))
+    def __init__(self, weights: pa.Table, column: str):
+        known = weights.filter(pc.is_valid(weights[column]))
+        order, is_context = known["order"].to_numpy(), known["is_context"].to_numpy()
+        keys, values = known["key"].to_numpy().astype(np.uint64), known[column].to_numpy()
+
+        def sorted_part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            at = np.flatnonzero(chosen)
+            at = at[np.argsort(keys[at])]
+            return keys[at], values[at]
+
+        self.levels = [
+            Level(*sorted_part((order == n) & ~is_context), *sorted_part((order == n) & is_context)) for n in range(1, ORDER + 1)]
         self._index()
 
     def __getstate__(self) -> list[Level]:
@@ -133,8 +126,8 @@ class ClassModels:
         return sums / np.maximum(ends - starts[:-1], 1)
 
 
-def count_ngrams(sample: DataFrame, max_ngrams: int) -> pa.Table:
-    """Occurrences in toxic and in ordinary texts, per half of the sample; the ``max_ngrams`` most frequent."""
+def count_ngrams(sample: DataFrame) -> DataFrame:
+    """Occurrences of every n-gram in toxic and in ordinary texts, per half of the sample."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,8 +150,60 @@ def count_ngrams(sample: DataFrame, max_ngrams: int) -> pa.Table:
 
     counts = sample.mapInArrow(counted, "ngram bigint, toxic bigint, ordinary bigint, half int")
     halves = [F.sum(F.when(F.col("half") == h, F.col(c)).otherwise(0)).alias(f"{c}_{h}") for h in (0, 1) for c in ("toxic", "ordinary")]
-    total = F.col("toxic_0") + F.col("toxic_1") + F.col("ordinary_0") + F.col("ordinary_1")
-    return counts.groupBy("ngram").agg(*halves).orderBy(F.desc(total), "ngram").limit(max_ngrams).toArrow()
+    return materialize(counts.groupBy("ngram").agg(*halves), "ngrams")
+
+
+# Which halves of the sample a model learns from: the texts of each half are judged by the other, new texts by both.
+LEARNT = {"half_0": (1,), "half_1": (0,), "both": (0, 1)}
+MODELS = ("toxic", "ordinary")
+
+
+def model_weights(counts: DataFrame) -> DataFrame:
+    """The log ratio of the toxic to the ordinary model for each n-gram of every order, and of their backoff weights for each context.
+
+    Below the highest order an n-gram counts by the number of different bytes
+    seen before it.  Every order is discounted and filled up from the one
+    below, the lowest from equal chances.  Columns are ``order``, ``is_context``,
+    ``key`` and one for each entry of ``LEARNT``, null where it lacks the n-gram.
+    """
+    names = [f"{model}_{learnt}" for learnt in LEARNT for model in MODELS]
+
+    def seen(learnt: str, model: str) -> Column:
+        shared = [F.col(f"ordinary_{h}") for h in LEARNT[learnt]]
+        own = [F.col(f"toxic_{h}") for h in LEARNT[learnt]] if model == "toxic" else []
+        return sum(own, sum(shared, F.lit(0)))
+
+    grams = {ORDER: counts.select(F.col("ngram").alias("key"), *[
+        seen(learnt, model).alias(f"{model}_{learnt}") for learnt in LEARNT for model in MODELS])}
+    for n in range(ORDER - 1, 0, -1):
+        low = F.col("key").bitwiseAND(F.lit((1 << 8 * n) - 1)).alias("key")
+        grams[n] = materialize(grams[n + 1].groupBy(low).agg(*[F.count_if(F.col(c) > 0).alias(c) for c in names]), "ngrams")
+
+    context = F.shiftright("key", 8)
+    same_context = Window.partitionBy(context)  # at most 256 n-grams
+    below, found = None, []
+    for n in range(1, ORDER + 1):
+        level = grams[n].withColumns(
+            {f"total_{c}": F.sum(c).over(same_context) for c in names}
+            | {f"kinds_{c}": F.count_if(F.col(c) > 0).over(same_context) for c in names})
+        if below is not None:
+            suffix = F.col("key").bitwiseAND(F.lit((1 << 8 * (n - 1)) - 1))
+            level = level.join(below, suffix == F.col("below"))
+        weight = {c: F.when(F.col(f"total_{c}") > 0, DISCOUNT * F.col(f"kinds_{c}") / F.col(f"total_{c}")).otherwise(1.0) for c in names}
+        level = level.withColumns({f"w_{c}": w for c, w in weight.items()}).withColumns({
+            f"p_{c}": F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(f"total_{c}", F.lit(1))
+            + F.col(f"w_{c}") * (F.lit(1 / 256) if below is None else F.col(f"below_{c}")) for c in names})
+        level = materialize(level.select("key", *names, *[f"{x}_{c}" for x in "pw" for c in names]), "ngram-level")
+        below = level.select(F.col("key").alias("below"), *[F.col(f"p_{c}").alias(f"below_{c}") for c in names])
+
+        def ratio(part: str, learnt: str) -> Column:
+            return F.log(F.col(f"{part}_toxic_{learnt}") / F.col(f"{part}_ordinary_{learnt}")).cast("float").alias(learnt)
+
+        found.append(level.select(F.lit(n).alias("order"), F.lit(False).alias("is_context"), "key", *[
+            F.when(F.col(f"toxic_{learnt}") > 0, ratio("p", learnt)).alias(learnt) for learnt in LEARNT]))
+        found.append(level.select(F.lit(n).alias("order"), F.lit(True).alias("is_context"), context.alias("key"), *[
+            ratio("w", learnt) for learnt in LEARNT]).distinct())
+    return reduce(DataFrame.unionByName, found)
 
 
 def fit_curve(evidence: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -195,35 +240,32 @@ class ToxicityModel:
         return scored(text)
 
 
-def fit(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, max_rows: int = 20_000,
-        max_ngrams: int = 1 << 20) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1, max_rows: int = 20_000) -> ToxicityModel:
     """Both models from at most ``max_rows`` labelled rows (``doc_id``, ``toxic``) of the training folds.
 
     The curve is fitted to each half of the sample as models of the other half
-    see it.  Without labelled rows of both classes every text scores the same.
+    see it.  Rows without an id or a label are not learnt from, missing texts
+    read as empty, and a document labelled twice is toxic if any label says
+    so.  Without labelled texts of both classes every text scores the same.
     """
     sample = labelled_sample(docs, labels, F.col("toxic"), folds, held_out, max_rows)
-    table = count_ngrams(sample, max_ngrams)
-    keys = table["ngram"].to_numpy().astype(np.uint64)
-    n = {c: table[c].to_numpy() for c in table.column_names[1:]}
-    if not len(keys) or not (n["toxic_0"] + n["toxic_1"]).any() or not (n["ordinary_0"] + n["ordinary_1"]).any():
+    counts = count_ngrams(sample)
+    toxic, ordinary = (F.sum(F.col(f"{c}_0") + F.col(f"{c}_1")) for c in ("toxic", "ordinary"))
+    if not all(counts.agg(toxic, ordinary).first()):
         return ToxicityModel(None, 0.0, -2.0)
-
-    def of(*halves: int) -> ClassModels:
-        toxic, ordinary = (sum(n[f"{c}_{h}"] for h in halves) for c in ("toxic", "ordinary"))
-        seen = toxic + ordinary > 0
-        return ClassModels(keys[seen], toxic[seen], ordinary[seen])
-
-    others = {h: of(1 - h) for h in (0, 1) if (n[f"toxic_{1 - h}"] + n[f"ordinary_{1 - h}"]).any()}
+    # As many rows as the sample has n-grams, so max_rows bounds them.
+    weights = model_weights(counts).toArrow()
+    by_half = [ClassModels(weights, "half_0"), ClassModels(weights, "half_1")]
 
     @F.arrow_udf("double")
     def unseen(texts: pa.Array, half: pa.Array) -> pa.Array:
         half, out = half.to_numpy(), np.zeros(len(texts))
-        for h, models in others.items():
-            out[half == h] = models.evidence(texts.filter(pa.array(half == h)))
+        for h, models in enumerate(by_half):
+            if len(models.levels[-1].ngrams):
+                out[half == h] = models.evidence(texts.filter(pa.array(half == h)))
         return pa.array(out)
 
     # At most max_rows pairs of numbers.
     judged = sample.select(unseen("text", "half").alias("z"), "label").toArrow()
     slope, offset = fit_curve(judged["z"].to_numpy(), judged["label"].to_numpy())
-    return ToxicityModel(of(0, 1), slope, offset)
+    return ToxicityModel(ClassModels(weights, "both"), slope, offset)
