@@ -70,14 +70,13 @@ class ClassModels:
 
         self.levels = [
             Level(*sorted_part((order == n) & ~is_context), *sorted_part((order == n) & is_context)) for n in range(1, ORDER + 1)]
-        self._index()
+        self.slots: np.ndarray | None = None
 
     def __getstate__(self) -> list[Level]:
-        return self.levels  # tasks build the index anew, which is cheaper than to send it
+        return self.levels  # only tasks need the index; they build it themselves
 
     def __setstate__(self, levels: list[Level]) -> None:
-        self.levels = levels
-        self._index()
+        self.levels, self.slots = levels, None
 
     def _index(self) -> None:
         """Most n-grams of a text are found here in one step; the rest are searched for."""
@@ -95,6 +94,8 @@ class ClassModels:
         return ((keys * SPREAD) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
     def ratios(self, keys: np.ndarray) -> np.ndarray:
+        if self.slots is None:
+            self._index()
         slot = self._slot(keys)
         found = self.slots[slot] == keys
         out = np.where(found, self.values[slot], np.float32(0))
