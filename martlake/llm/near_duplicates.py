@@ -9,9 +9,14 @@ Consistent weighted sampling picks the same shingle from two texts with the
 probability of their weighted Jaccard similarity.  Texts that agree in all
 samples of a band meet in its bucket.  In a bucket every text is compared with
 one other, the hub, not with all: the text that shares most buckets, as the
-original of many copies does.  Where a bucket's texts are not all in one class
-afterwards, they meet again with other hubs, until all texts that have not been
-a hub are in one class: then any two texts of different classes have met.
+original of many copies does.
+
+Where a bucket's texts are not all in one class afterwards, most are variants
+less alike than the limit.  Those texts go on to new, exact buckets: texts as
+alike as the limit differ in a fifth of their weight at most, so they share one
+of the rarest shingles that make up more, and each text enters the buckets of
+its own.  There they meet further hubs, until all texts of a bucket that have
+not been a hub are in one class: then any two texts of different classes have met.
 Equal texts are one text from the start.
 """
 
@@ -34,6 +39,7 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.uint64(0x100000001B3)
 ODD_INVERSE = np.uint64(pow(0x100000001B3, -1, 2**64))
 POOL = 4096
+RARITY_BITS = 20  # size of the table of shingle counts
 HUBS = 8  # texts that all others of an open bucket are compared with in the second round; each later round has as many times more
 MOST_HUBS = 512
 LINKS_A_TASK = 250_000
@@ -173,6 +179,45 @@ def profiles(idf: np.ndarray, text: Column) -> Column:
     return packed(text)
 
 
+def shingle_counts(profiles: DataFrame) -> np.ndarray:
+    """How many texts hold each shingle, by its hash; shingles that share a table entry add up."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                np.add.at(seen, (unpack(packed.as_py())[0] >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["entry", "n"])
+
+    table = profiles.select("profile").mapInArrow(counted, "entry bigint, n bigint").groupBy("entry").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << RARITY_BITS, np.int32)
+    out[table["entry"].to_numpy()] = table["n"].to_numpy()
+    return out
+
+
+def rarest_shingles(packed: bytes, counts: np.ndarray, min_similarity: float) -> np.ndarray:
+    """Of the rarest shingles that exceed the share two alike texts may differ in, those that other texts can hold.
+
+    The order, by count and then by hash, is the same for all texts.  If two alike texts had
+    none of them in common, they would differ in more than that share.
+    """
+    keys, weights = unpack(packed)
+    n = counts[(keys >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
+    order = np.lexsort((keys, n))
+    before = np.cumsum(weights[order], dtype=float) - weights[order]
+    first = order[before <= (1 - min_similarity + 1e-5) * float(weights.sum(dtype=float))]
+    return keys[first[n[first] > 1]]
+
+
+def rare_buckets(counts: np.ndarray, profile: Column, min_similarity: float) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def keys(packed: pa.Array) -> pa.Array:
+        return pa.array([rarest_shingles(p.as_py(), counts, min_similarity).view(np.int64) for p in packed], pa.list_(pa.int64()))
+
+    return keys(profile)
+
+
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     n = len(packed) // 12
     return np.frombuffer(packed, np.uint64, n), np.frombuffer(packed, np.float32, n, 8 * n)
@@ -218,6 +263,16 @@ def connect(links: DataFrame, tasks: int) -> DataFrame:
             return classes
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The (node, bucket) rows of buckets with several texts; ``central`` tells how much company a text has in all.
+
+    The text most others derive from has the most, so it makes the best hub.
+    """
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = buckets.join(shared, "bucket")
+    return materialize(met.join(met.groupBy("node").agg(F.sum("n").alias("central")), "node").drop("n"), "buckets")
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``class_id`` (the smallest id in its class) and ``class_size``.
 
@@ -232,10 +287,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
     # The first row of each text stands for all; a text with very many copies is one partial row per task.
     buckets = materialize(rows.select("node", band_keys(idf, F.col("text")).alias("keys")).dropDuplicates(["node"])
                           .select("node", F.explode("keys").alias("bucket")), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = buckets.join(shared, "bucket")
-    # The text most others derive from shares the most buckets, so it makes the best hub.
-    open_ = materialize(met.join(met.groupBy("node").agg(F.sum("n").alias("central")), "node").drop("n"), "buckets")
+    open_ = shared_buckets(buckets)
     classes = materialize(open_.select("node", F.col("node").alias("class")).distinct(), "classes")
     needed = classes.select("node")
     if needed.count() <= BROADCAST_ROWS:
@@ -244,7 +296,7 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         rows.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
         .select("node", profiles(idf, F.col("text")).alias("profile")), "profiles")
     member = open_.select("bucket", "node", "central", F.col("node").alias("class"), F.lit(False).alias("used"))
-    tested, slots = None, 1
+    tested, slots, exact = None, 1, False
     while True:
         # The first hub settles most buckets; those still open get several at once.
         free = member.where("NOT used")
@@ -286,7 +338,14 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
         member = materialize(member.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
         if member.isEmpty():
             break
-        slots = min(slots * HUBS, MOST_HUBS)
+        if exact:
+            slots = min(slots * HUBS, MOST_HUBS)
+            continue
+        rest = materialize(held.join(member.where("NOT used").select("node").distinct(), "node"), "profiles")
+        rare = rare_buckets(shingle_counts(rest), F.col("profile"), min_similarity)
+        exact = True
+        member = shared_buckets(materialize(rest.select("node", F.explode(rare).alias("bucket")), "buckets")).join(
+            classes, "node").select("bucket", "node", "central", "class", F.lit(False).alias("used"))
     member = rows.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     named = member.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return member.join(named, "class").select(F.col("id").alias(id_column), "class_id", "class_size")
