@@ -20,14 +20,14 @@ import inspect
 import sys
 
 from martlake.plans import (
-    activity_jobs, activity_queries, click_queries, log_jobs, log_queries, nightly_jobs, report_queries, shop_jobs, shop_queries,
-    stream_queries,
+    activity_jobs, activity_queries, catalogue_queries, click_queries, customer_queries, log_jobs, log_queries, nightly_jobs,
+    report_queries, shop_jobs, shop_queries, stream_queries,
 )
 from martlake.session import build_session
 from martlake.streaming.clicks import watch_ad_clicks
 
 MODULES = [log_queries, activity_queries, shop_queries, click_queries, log_jobs, activity_jobs, shop_jobs,
-           nightly_jobs, report_queries, stream_queries]
+           nightly_jobs, report_queries, customer_queries, catalogue_queries, stream_queries]
 
 
 def runnable() -> dict:

@@ -185,6 +185,21 @@ def event_payloads(lines: DataFrame, names: list[str], keys: list[str]) -> DataF
     )
 
 
+def device_activity(lines: DataFrame) -> DataFrame:
+    """What accepted lines say of a device's visit: ``mid_id``, ``app_time`` and counts of starts, events and pages.
+
+    A start line gives one row, an event line one row per element of its event
+    array, or one without counts if there is none.  ``pages`` counts product pages that loaded.
+    """
+    event = F.coalesce(_well_formed(F.col("ev")), F.lit(False))
+    action = J.texts_of(F.coalesce(F.get(F.col("et_text"), F.col("pos")), F.to_json("ev")), "kv", ["action"]).getField("action")
+    page = F.when(event & (J.text_value(F.col("ev"), "en") == "newsdetail"), F.coalesce(action == "2", F.lit(False)))
+    events = _envelopes(lines).select("mid_id", "app_time", "et_text", F.posexplode_outer(_event_array(F.col("v"))).alias("pos", "ev")).select(
+        "mid_id", "app_time", F.lit(0).alias("starts"), event.cast("int").alias("events"), F.coalesce(page, F.lit(False)).cast("int").alias("pages"))
+    starts = start_log(lines).select("mid_id", "app_time", F.lit(1).alias("starts"), F.lit(0).alias("events"), F.lit(0).alias("pages"))
+    return starts.unionByName(events)
+
+
 def event_log(lines: DataFrame, name: str) -> DataFrame:
     """A per-event detail table straight from raw lines."""
     return event_detail(_events(lines), name)
