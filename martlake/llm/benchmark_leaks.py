@@ -207,6 +207,7 @@ def benchmark_leaks(
     text_column: str = "text",
     rank: int = 256,
     block: int = 2000,
+    block_chars: int = 1_000_000,
     min_cosine: float = 0.5,
     min_covered: float = 0.75,
     min_paraphrased: float = 0.6,
@@ -215,8 +216,9 @@ def benchmark_leaks(
 ) -> Column:
     """The leaks in a text: array of item_id, covered (share of the item's words in order) and answered.
 
-    ``benchmark`` has item_id and text.  It is searched for in blocks of
-    ``block`` items, each of which is compared with all of ``docs``.  Words
+    ``benchmark`` has item_id and text.  It is searched for in blocks of about
+    ``block`` items and ``block_chars`` characters at most, so that long items do
+    not fill memory; each block is compared with all of ``docs``.  Words
     that many documents hold weigh less in the search, but are never left out:
     a passage may itself be in most documents.  Items of fewer than
     ``min_words`` words must stand in the text word for word, as chance would
@@ -225,7 +227,8 @@ def benchmark_leaks(
     """
     texts = docs.select(text_column)
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    blocks = -(-items.count() // block)
+    count, chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.char_length("text")), F.lit(0))).first()
+    blocks = max(-(-count // block), -(-chars // block_chars))
     found = []
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)

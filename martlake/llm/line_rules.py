@@ -13,6 +13,8 @@ adaptive execution may split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
 
     Windows become 64-bit numbers: the high bits of their hash, and their
     position in as many low bits as the array's length needs.  After one sort,
-    equal windows are neighbours.
+    equal windows are neighbours.  In a very long text few bits are left for the
+    hash, so the words of the nearest neighbours are compared too.
     """
     n = F.size(tokens)
     bits = F.length(F.bin(n)).cast("int")
@@ -42,11 +45,13 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
             return h - F.pmod(h, b) + i
         return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(ws) - width), window))
 
-    def repeats(s: Column, b: Column) -> Column:
+    def repeats(ws: Column, s: Column, b: Column) -> Column:
+        def alike(x: Column, y: Column) -> Column:
+            i, j = F.pmod(x, b).cast("int"), F.pmod(y, b).cast("int")
+            return reduce(Column.__and__, [F.get(ws, i + k) == F.get(ws, j + k) for k in range(width)], x - i == y - j)
+
         def same(x: Column, i: Column) -> Column:
-            low = x - F.pmod(x, b)
-            before, after = F.get(s, i - 1), F.get(s, i + 1)
-            return ((i > 0) & (before >= low)) | (after < low + b)
+            return reduce(Column.__or__, [alike(x, F.get(s, i + step)) for step in (1, -1, 2, -2)])
         return F.sort_array(F.transform(F.filter(s, same), lambda x: F.pmod(x, b)))
 
     def covered(p: Column) -> Column:
@@ -55,7 +60,7 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
 
     size = F.expr("1L").cast("bigint")
     block = F.call_function("shiftleft", size, bits)
-    counted = let(tokens, lambda ws: let(block, lambda b: let(numbered(ws, b), lambda s: let(repeats(s, b), covered))))
+    counted = let(tokens, lambda ws: let(block, lambda b: let(numbered(ws, b), lambda s: let(repeats(ws, s, b), covered))))
     return F.when(n >= width, counted).otherwise(F.lit(0).cast("bigint"))
 
 
