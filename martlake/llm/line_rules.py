@@ -41,17 +41,18 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
 
     def numbered(ws: Column, b: Column) -> Column:
         def window(i: Column) -> Column:
-            h = F.xxhash64(*[F.get(ws, i + k) for k in range(width)])
+            h = F.shiftright(F.xxhash64(*[F.get(ws, i + k) for k in range(width)]), 1)  # so that differences fit in 64 bits
             return h - F.pmod(h, b) + i
         return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(ws) - width), window))
 
     def repeats(ws: Column, s: Column, b: Column) -> Column:
         def alike(x: Column, y: Column) -> Column:
             i, j = F.pmod(x, b).cast("int"), F.pmod(y, b).cast("int")
-            return reduce(Column.__and__, [F.get(ws, i + k) == F.get(ws, j + k) for k in range(width)], x - i == y - j)
+            return reduce(Column.__and__, [F.get(ws, i + k) == F.get(ws, j + k) for k in range(width)])
 
         def same(x: Column, i: Column) -> Column:
-            return reduce(Column.__or__, [alike(x, F.get(s, i + step)) for step in (1, -1, 2, -2)])
+            near = (F.get(s, i + 1) - x < b) | (x - F.get(s, i - 1) < b)
+            return near & reduce(Column.__or__, [alike(x, F.get(s, i + step)) for step in (1, -1, 2, -2)])
         return F.sort_array(F.transform(F.filter(s, same), lambda x: F.pmod(x, b)))
 
     def covered(p: Column) -> Column:

@@ -54,7 +54,7 @@ def test_windows_of_a_long_text_are_told_apart_by_their_words(spark, monkeypatch
     docs = spark.createDataFrame([(" ".join(words),)], "text string")
     hashed = line_rules.F.xxhash64
     # All windows get one of 4096 hashes, as if hardly any bits were left for them.
-    monkeypatch.setattr(line_rules.F, "xxhash64", lambda *c: line_rules.F.shiftleft(line_rules.F.pmod(hashed(*c), line_rules.F.lit(4096)), 40))
+    monkeypatch.setattr(line_rules.F, "xxhash64", lambda *c: line_rules.F.shiftleft(line_rules.F.pmod(hashed(*c), line_rules.F.lit(4096)), 41))
     assert line_rules.text_statistics(docs).first().n_repeat_words == repeat_words(words) == 6
 
 
