@@ -68,11 +68,13 @@ def app_sessions(activity: DataFrame) -> DataFrame:
     device sees at most 48 rows a day, however busy it is.
     """
     counts = ["starts", "events", "pages"]
-    ms = F.when(F.col("app_time").rlike(r"^[0-9]{13}\z"), F.col("app_time").try_cast("bigint"))
+    ms = F.when((F.col("mid_id") != "") & F.col("app_time").rlike(r"^[0-9]{13}\z"), F.col("app_time").try_cast("bigint"))
     half_hours = (
-        activity.where(F.col("mid_id") != "").withColumn("ms", ms).where(F.col("ms").isNotNull())
+        activity.withColumn("ms", ms)
         .groupBy("mid_id", F.floor(F.col("ms") / SESSION_GAP_MS).alias("half_hour"))
         .agg(F.min("ms").alias("first"), F.max("ms").alias("last"), *[F.sum(c).alias(c) for c in counts])
+        # Left out only now: a filter on the lines would be moved below their parsing and parse them once more.
+        .where(F.col("first").isNotNull())
     )
     in_order = Window.partitionBy("mid_id").orderBy("half_hour")
     opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > SESSION_GAP_MS, F.lit(True))
