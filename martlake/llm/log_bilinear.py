@@ -13,48 +13,93 @@ tokens.  Words beyond the most frequent ``LISTED`` are looked up with a join.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.rows import ROW_KEYS, training_row, with_row_keys
+from martlake.llm.text_bytes import utf8_bytes
 from martlake.session import materialize
 
-END = b"\n"  # stands for the end of a text; no word holds white space
+END = "\n"  # stands for the end of a text; no word holds white space
 ENDINGS, OUTPUTS, SIZE, CONTEXT = 32, 256, 16, 3
 LISTED = 1 << 18
 HELD = 1 << 19  # words a task counts before it passes them on
+SLICE = 1 << 23  # bytes of text read at once, or one longer text
+BLOCK = 1024  # tokens whose outcomes are all scored at once; they fit a processor's cache
+SLOPE = 0.01  # slopes well below this one make small steps from the start
 SHAPES = {"context": (OUTPUTS, SIZE), "gate": (CONTEXT, SIZE), "target": (OUTPUTS, SIZE), "bias": (OUTPUTS,)}
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case, then the end."""
-    return [*(text or "").encode("utf-8").lower().split(), END]
+def slices(part: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in pieces of bounded text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(part.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    a = 0
+    while a < part.num_rows:
+        b = max(a + 1, int(np.searchsorted(ends, (ends[a - 1] if a else 0) + SLICE, "right")))
+        yield part.slice(a, b - a)
+        a = b
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between ASCII white space in a row, A-Z in lower case, and how many each text has.  Null is empty."""
+    # Cast last: Arrow lowers a cast slice wrongly.
+    held = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))).cast(pa.string())
+    lists = pc.ascii_split_whitespace(held)
+    words, empty = lists.flatten(), pc.equal(held, "").to_numpy(zero_copy_only=False)
+    if empty.any():  # split into one word without characters
+        words = words.filter(pc.not_equal(words, ""))
+    return words, pc.list_value_length(lists).to_numpy().astype(np.int64) - empty
 
 
 def ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDINGS
 
 
+def endings(words: pa.Array) -> np.ndarray:
+    """:func:`ending` of every word."""
+    data, starts = utf8_bytes(words)
+    last = data[starts[1:] - 1].astype(np.int64)
+    pairs = np.where(np.diff(starts) > 1, (data[np.maximum(starts[1:] - 2, 0)].astype(np.int64) + 1) << 8, 0) + last
+    kinds, at = np.unique(pairs, return_inverse=True)
+    return np.array([ending(bytes([k & 255]) if k < 256 else bytes([(k >> 8) - 1, k & 255])) for k in kinds.tolist()], np.uint8)[at]
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts."""
 
+    def merged(words: list[pa.Array], n: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+        coded = pa.concat_arrays(words).dictionary_encode()
+        return coded.dictionary, np.bincount(coded.indices.to_numpy(), np.concatenate(n), len(coded.dictionary)).astype(np.int64)
+
+    def rows(words: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([words.cast(pa.binary()), pa.array(n)], ["word", "n"])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-        seen: Counter[bytes] = Counter()
+        texts_seen, words, n = 0, [], []
         for batch in batches:
-            for text in batch.column(0):
-                seen.update(tokens(text.as_py()))
-                if len(seen) > HELD:
-                    yield rows()
-                    seen.clear()
-        yield rows()
+            for part in slices(batch, 0):
+                said, sizes = split_words(part.column(0))
+                found = pc.value_counts(said)
+                texts_seen += len(sizes)
+                words.append(found.field("values"))
+                n.append(found.field("counts").to_numpy())
+                if sum(map(len, n)) > 2 * HELD:
+                    one = merged(words, n)
+                    if len(one[1]) > HELD:
+                        yield rows(*one)
+                        words, n = [], []
+                    else:
+                        words, n = [one[0]], [one[1]]
+        if words:
+            yield rows(*merged(words, n))
+        if texts_seen:
+            yield rows(pa.array([END]), np.array([texts_seen]))
 
     return texts.mapInArrow(counted, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -64,6 +109,7 @@ class Net:
 
     def __init__(self, parts: dict[str, np.ndarray]):
         self.parts = parts
+        self.squares = {k: np.full(v.shape, SLOPE**2, np.float32) for k, v in parts.items()}  # of each parameter's slopes
 
     @staticmethod
     def start(share: np.ndarray) -> Net:
@@ -91,74 +137,94 @@ class Net:
     def log10(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
         """Normalised log10 probability of each outcome, in blocks of bounded size."""
         out = np.zeros(len(now))
-        for a in range(0, len(now), 8192):
-            s = self.summary(before[a: a + 8192]) @ self.parts["target"].T + self.parts["bias"]
+        for a in range(0, len(now), BLOCK):
+            s = self.summary(before[a: a + BLOCK]) @ self.parts["target"].T + self.parts["bias"]
             top = s.max(axis=1)
-            chosen = s[np.arange(len(s)), now[a: a + 8192]]
+            chosen = s[np.arange(len(s)), now[a: a + BLOCK]]
             s -= top[:, None]
-            out[a: a + 8192] = chosen - top - np.log(np.exp(s, out=s).sum(axis=1))
+            out[a: a + BLOCK] = chosen - top - np.log(np.exp(s, out=s).sum(axis=1))
         return out / np.log(10)
 
     def learn(self, before: np.ndarray, now: np.ndarray, noise: np.ndarray, log_noise: np.ndarray, rate: float) -> None:
-        """One step: tell each true outcome from noise outcomes drawn for the whole batch."""
+        """One step: tell each true outcome from noise outcomes drawn for the whole batch.
+
+        Each parameter's step is divided by the size of its slopes so far, so no
+        step is longer than ``rate`` however often an outcome occurs.
+        """
         p = self.parts
         q = self.summary(before)
-        k = len(noise)
-        true = np.einsum("nd,nd->n", q, p["target"][now]) + p["bias"][now] - log_noise[now] - np.log(k)
-        false = q @ p["target"][noise].T + p["bias"][noise] - log_noise[noise] - np.log(k)
+        expected = log_noise + np.float32(np.log(len(noise)))
+        true = np.einsum("nd,nd->n", q, p["target"][now]) + (p["bias"] - expected)[now]
+        false = q @ p["target"][noise].T + (p["bias"] - expected)[noise]
         d_true = 1 / (1 + np.exp(np.clip(true, -30, 30)))
         d_false = -1 / (1 + np.exp(-np.clip(false, -30, 30)))
         dq = d_true[:, None] * p["target"][now] + d_false @ p["target"][noise]
-        step = rate / len(now)
-        target = row_sums(now, d_true[:, None] * q)
-        bias = np.bincount(now, d_true, OUTPUTS)
-        np.add.at(target, noise, d_false.T @ q)
-        np.add.at(bias, noise, d_false.sum(axis=0))
+        slopes = {"target": row_sums(now, d_true[:, None] * q), "bias": np.bincount(now, d_true, OUTPUTS).astype(np.float32),
+                  "context": np.zeros_like(p["context"]), "gate": np.zeros_like(p["gate"])}
+        np.add.at(slopes["target"], noise, d_false.T @ q)
+        np.add.at(slopes["bias"], noise, d_false.sum(axis=0))
         for j in range(CONTEXT):
-            gate = np.einsum("nd,nd->d", dq, p["context"][before[:, j]])
-            p["context"] += step * row_sums(before[:, j], dq * p["gate"][j])
-            p["gate"][j] += 0.1 * step * gate
-        p["target"] += step * target
-        p["bias"] += (step * bias).astype(np.float32)
+            sums = row_sums(before[:, j], dq)
+            slopes["gate"][j] = (sums * p["context"]).sum(axis=0)
+            slopes["context"] += sums * p["gate"][j]
+        for k, slope in slopes.items():
+            slope /= len(now)
+            self.squares[k] += slope * slope
+            p[k] += rate * slope / np.sqrt(self.squares[k])
 
 
 def row_sums(outcome: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The rows added up by outcome."""
-    order = np.argsort(outcome.astype(np.uint8), kind="stable")
+    order = np.argsort(outcome, kind="stable")
     held = outcome[order]
-    first = np.flatnonzero(np.diff(held, prepend=-1))
+    first = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]]))
     out = np.zeros((OUTPUTS, rows.shape[1]), np.float32)
     out[held[first]] = np.add.reduceat(rows[order], first)
     return out
 
 
+@dataclass
+class Tokens:
+    """The tokens of some texts in a row: the words of each text, then its end."""
+
+    sizes: np.ndarray  # tokens of each text
+    places: np.ndarray  # of each token among the listed words, or -1
+    unlisted: pa.Array  # the words without a place, in order
+    now: np.ndarray  # the outcome of each token
+    before: np.ndarray  # the outcomes before it, nearest first; before a text stands an end
+
+
 @dataclass
 class Words:
     """The listed words with their counts, and what the outcomes need."""
 
-    place: dict[bytes, int]  # of a listed word in the two arrays
-    counts: np.ndarray
+    listed: pa.Array
+    counts: np.ndarray  # of the listed words, then 0
     outcome: np.ndarray
     share: np.ndarray  # of each outcome among all tokens
     ending_log10: np.ndarray  # log10 of the tokens and kinds of words with each ending
     total: int
     kinds: int
 
-    def places(self, words: list[bytes]) -> np.ndarray:
-        get = self.place.get
-        return np.array([get(w, -1) for w in words], np.int64)
-
-    def outcomes(self, words: list[bytes], places: np.ndarray) -> np.ndarray:
-        out = self.outcome[places]
-        for i in np.flatnonzero(places < 0):
-            out[i] = ending(words[i])
-        return out
-
-    def before(self, now: np.ndarray) -> np.ndarray:
-        """The outcomes before each token, nearest first; before a text stands an end."""
-        at = self.place.get(END, -1)
-        held = np.concatenate([np.full(CONTEXT, self.outcome[at] if at >= 0 else ending(END)), now])
-        return np.stack([held[CONTEXT - 1 - j: len(held) - 1 - j] for j in range(CONTEXT)], 1)
+    def read(self, texts: pa.Array) -> Tokens:
+        words, sizes = split_words(texts)
+        sizes = sizes + 1
+        ends = np.cumsum(sizes) - 1
+        is_word = np.ones(int(sizes.sum()), bool)
+        is_word[ends] = False
+        end = pc.index_in(pa.scalar(END), value_set=self.listed).as_py()
+        end_outcome = ending(END.encode()) if end is None else self.outcome[end]
+        found = pc.fill_null(pc.index_in(words, value_set=self.listed), -1).to_numpy()
+        unlisted = words.filter(pa.array(found < 0))
+        outcomes = self.outcome[found]
+        outcomes[found < 0] = endings(unlisted)
+        places, now = np.full(len(is_word), -1 if end is None else end, np.int32), np.full(len(is_word), end_outcome, np.uint8)
+        places[is_word], now[is_word] = found, outcomes
+        at = np.arange(len(now)) - np.repeat(ends + 1 - sizes, sizes)
+        before = np.full((len(now), CONTEXT), end_outcome, np.uint8)
+        for j in range(CONTEXT):
+            before[j + 1:, j] = np.where(at[j + 1:] > j, now[: -j - 1], end_outcome)
+        return Tokens(sizes, places, unlisted, now, before)
 
 
 def list_words(counts: DataFrame) -> Words:
@@ -167,7 +233,7 @@ def list_words(counts: DataFrame) -> Words:
     listed = counts.orderBy(F.desc("n"), "word").limit(LISTED).toArrow()
     words, n = [bytes(w) for w in listed["word"].to_pylist()], listed["n"].to_pylist()
     direct = min(len(words), OUTPUTS - ENDINGS)  # words with an outcome of their own
-    outcome = np.array([*range(ENDINGS, ENDINGS + direct), *(ending(w) for w in words[direct:]), 0], np.int64)
+    outcome = np.array([*range(ENDINGS, ENDINGS + direct), *(ending(w) for w in words[direct:]), 0], np.uint8)
     tail = F.expr("crc32(CASE WHEN octet_length(word) > 2 THEN substring(word, -2, 2) ELSE word END)") % ENDINGS
     mass = np.zeros((2, ENDINGS))
     for row in counts.groupBy(tail.cast("int").alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():
@@ -177,35 +243,24 @@ def list_words(counts: DataFrame) -> Words:
     share = np.full(OUTPUTS, 1.0)
     share[:ENDINGS] += mass[0]
     share[ENDINGS: ENDINGS + direct] += n[:direct]
-    return Words({w: i for i, w in enumerate(words)}, np.array([*n, 0], float), outcome, share / share.sum(), np.log10(mass.sum(axis=0) + 1), int(total), int(kinds))
+    return Words(listed["word"].combine_chunks().cast(pa.string()), np.array([*n, 0], float), outcome, share / share.sum(), np.log10(mass.sum(axis=0) + 1), int(total), int(kinds))
 
 
-def train(texts: DataFrame, words: Words, noise_size: int = 64, batch: int = 2048, rate: float = 4.0) -> Net:
+def train(texts: DataFrame, words: Words, noise_size: int = 64, batch: int = 2048, rate: float = 0.1) -> Net:
     """One pass over all texts; tasks start alike and their parameters are averaged by tokens."""
     start = Net.start(words.share)
 
     def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, rng, log_noise = Net.unpack(start.pack()), np.random.default_rng(5), np.log(words.share)
-        seen, held, size = 0, [], 0
+        net, rng, log_noise = Net.unpack(start.pack()), np.random.default_rng(5), np.log(words.share).astype(np.float32)
+        seen = 0
         for part in batches:
-            for text in part.column(0):
-                said = tokens(text.as_py())
-                now = words.outcomes(said, words.places(said))
-                held.append((words.before(now), now))
-                size += len(now)
-                if size < 16 * batch:
-                    continue
-                before, now = (np.concatenate(x) for x in zip(*held))
-                seen, held, size = seen + size, [], 0
-                mixed = rng.permutation(len(now))
-                for a in range(0, len(now), batch):
+            for piece in slices(part, 0):
+                said = words.read(piece.column(0))
+                seen += len(said.now)
+                mixed = rng.permutation(len(said.now))
+                for a in range(0, len(mixed), batch):
                     at = mixed[a: a + batch]
-                    net.learn(before[at], now[at], rng.choice(OUTPUTS, noise_size, p=words.share), log_noise, rate)
-        if held:
-            before, now = (np.concatenate(x) for x in zip(*held))
-            seen += size
-            for a in range(0, len(now), batch):
-                net.learn(before[a: a + batch], now[a: a + batch], rng.choice(OUTPUTS, noise_size, p=words.share), log_noise, rate)
+                    net.learn(said.before[at], said.now[at], rng.choice(OUTPUTS, noise_size, p=words.share), log_noise, rate)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([net.pack().astype(float)]), pa.array([seen], pa.int64())], ["part", "n"])
 
@@ -229,23 +284,28 @@ def score(docs: DataFrame, counts: DataFrame, words: Words, net: Net, text_colum
         """For each text a row with its sums, and a row for each of its words that is not listed."""
         logs = np.log10(words.counts + 1)  # the last entry, for words that are not listed, is 0
         within = np.where(words.outcome < ENDINGS, logs, 0)
+        all_endings = np.concatenate([words.ending_log10, np.zeros(OUTPUTS - ENDINGS)])
         for part in batches:
-            for a in range(0, part.num_rows, 256):
-                piece = part.slice(a, 256)
-                said = [tokens(text.as_py()) for text in piece.column(2)]
-                places = [words.places(x) for x in said]
-                nows = [words.outcomes(x, at) for x, at in zip(said, places)]
-                now, at = np.concatenate(nows), np.concatenate(places)
-                each = net.log10(np.concatenate([words.before(x) for x in nows]), now) + within[at]
-                each -= np.where(now < ENDINGS, words.ending_log10[np.minimum(now, ENDINGS - 1)], 0)
-                starts = np.cumsum([0, *map(len, said[:-1])])
-                model, base, known = (np.add.reduceat(x, starts).tolist() for x in (each, logs[at], (at >= 0).astype(np.int64)))
-                rows: list[tuple] = []
-                for i, (one, two) in enumerate(zip(piece.column(0).to_pylist(), piece.column(1).to_pylist())):
-                    rows.append((one, two, None, 0, len(said[i]), known[i], base[i], model[i]))
-                    rest = Counter(said[i][k] for k in np.flatnonzero(places[i] < 0))
-                    rows.extend((one, two, w, n, 0, 0, 0.0, 0.0) for w, n in rest.items())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+            for piece in slices(part, 2):
+                said = words.read(piece.column(2))
+                starts = np.cumsum(said.sizes) - said.sizes
+                each = net.log10(said.before, said.now) + within[said.places] - all_endings[said.now]
+                sums = [np.add.reduceat(x, starts) for x in ((said.places >= 0).astype(np.int64), logs[said.places], each)]
+                n = len(starts)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                    [piece.column(0), piece.column(1), pa.nulls(n, pa.binary()), np.zeros(n, np.int64), said.sizes, *sums], kinds)], names)
+                ends = starts + said.sizes - 1
+                missing = said.places < 0
+                missing[ends] = False
+                coded = said.unlisted.dictionary_encode()
+                rare, times = np.unique(
+                    np.repeat(np.arange(n), said.sizes)[missing] * max(1, len(coded.dictionary)) + coded.indices.to_numpy(), return_counts=True)
+                if len(rare):
+                    text, word = np.divmod(rare, len(coded.dictionary))
+                    none = np.zeros(len(rare))
+                    yield pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(
+                        [piece.column(0).take(pa.array(text)), piece.column(1).take(pa.array(text)), coded.dictionary.take(pa.array(word)), times,
+                         none, none, none, none], kinds)], names)
 
     rows = materialize(keyed.select(*ROW_KEYS, text_column).mapInArrow(scored, schema), "token-scores")
     rare = rows.where("word IS NOT NULL").join(counts, "word").select(

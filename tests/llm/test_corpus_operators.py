@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -165,6 +166,28 @@ def test_model_probabilities_are_normalised_and_counts_exact(spark, odd):
     assert abs((10 ** net.log10(before, np.arange(log_bilinear.OUTPUTS))).sum() - 1) < 1e-4
 
 
+def test_model_stays_finite_and_beats_word_counts_when_few_words_make_up_the_corpus(spark):
+    # Made-up texts: sentences of a few very frequent words with a rarer name in each.
+    rows = [(i, " ".join(f"the cat of the {'dog' if k % 3 else 'hen'}{i * k % 97} sat on the mat and the" for k in range(400))) for i in range(150)]
+    scored = log_bilinear.score_corpus(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    held_out = [r for r in scored if zlib.crc32(str(r.doc_id).encode()) % 7 == 2]
+    assert len(scored) == 150 and all(np.isfinite(r.score) for r in scored)
+    assert held_out and all(r.score > 0.9 * r.base_score for r in held_out)
+
+
+def test_words_are_read_with_what_stands_before_them():
+    texts = pa.array(["skipped", " Née  of\tA ", None, "of é x"]).slice(1)
+    words = log_bilinear.Words(
+        pa.array(["of", "\n"]), np.array([5.0, 3, 0]), np.array([40, 41, 0], np.uint8), np.ones(256) / 256, np.zeros(32), 8, 2)
+    said = words.read(texts)
+    ends = [log_bilinear.ending(w.encode()) for w in ("née", "a", "é", "x")]
+    assert said.sizes.tolist() == [4, 1, 4] and said.unlisted.to_pylist() == ["née", "a", "é", "x"]
+    assert said.places.tolist() == [-1, 0, -1, 1, 1, 0, -1, -1, 1]
+    assert said.now.tolist() == [ends[0], 40, ends[1], 41, 41, 40, ends[2], ends[3], 41]
+    assert said.before[:4].tolist() == [[41] * 3, [ends[0], 41, 41], [40, ends[0], 41], [ends[1], 40, ends[0]]]
+    assert said.before[4:6].tolist() == [[41] * 3] * 2
+
+
 def test_near_duplicates_are_classes_of_similar_texts(spark, odd):
     rng = np.random.default_rng(3)
     base = prose(rng, 200).split()
