@@ -38,11 +38,13 @@ def user_profile(users: DataFrame, orders: DataFrame, payments: DataFrame, start
         F.count_if(recent).alias("recent_orders"), F.sum(F.when(recent, amount)).alias("recent_amount"))
     paid = payments.where(F.col("payment_time") < end).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("payments"), F.sum(amount).alias("payment_amount"))
-    number = _user_number(F.col("user_id")).alias("user_id")
-    active = starts.select(number, "dt").where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count_distinct("dt").alias("active_days"), F.max("dt").alias("last_active"))
-    commented = comments.select(number).where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("comments"))
+
+    def by_user(rows: DataFrame, *sums: Column) -> DataFrame:
+        # The number is a sum of its group, not its key: a filter on the key would be moved below the parsing and parse once more.
+        return rows.groupBy(F.col("user_id").alias("text")).agg(F.max(_user_number(F.col("user_id"))).alias("user_id"), *sums).drop("text")
+
+    active = by_user(starts, F.count_distinct("dt").alias("active_days"), F.max("dt").alias("last_active"))
+    commented = by_user(comments, F.count(F.lit(1)).alias("comments"))
 
     found = users.select(F.col("id").alias("user_id"))
     for part in (ordered, paid, active, commented):
