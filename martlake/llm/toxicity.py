@@ -28,7 +28,7 @@ from martlake.session import materialize
 
 ORDER = 6
 DISCOUNT = 0.75
-SLICE = 1 << 20  # positions scored at once, which bounds a task's memory
+SLICE = 1 << 17  # positions scored at once: what a task holds beside its texts and the models
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 TABLE_BITS = 21
 
@@ -116,11 +116,10 @@ class ClassModels:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """The mean log ratio of each text's n-grams; 0 for texts shorter than one."""
         data, starts = utf8_bytes(texts)
-        data = lower_ascii(data)
         sums = np.zeros(len(texts))
         ends = np.maximum(starts[1:] - (ORDER - 1), starts[:-1])  # no n-gram reaches into the next text
         for a in range(0, len(data) - ORDER + 1, SLICE):
-            part = np.concatenate([[0.0], np.cumsum(self.ratios(ngrams(data[a: a + SLICE + ORDER - 1])), dtype=float)])
+            part = np.concatenate([[0.0], np.cumsum(self.ratios(ngrams(lower_ascii(data[a: a + SLICE + ORDER - 1]))), dtype=float)])
             first, last = np.searchsorted(ends, a, "right"), np.searchsorted(starts[:-1], a + len(part) - 1, "left")
             inside = slice(first, last)
             sums[inside] += part[np.clip(ends[inside] - a, 0, len(part) - 1)] - part[np.clip(starts[:-1][inside] - a, 0, len(part) - 1)]

@@ -1,6 +1,7 @@
 """The class models against plain Python, on short texts made up for the test."""
 
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -56,6 +57,20 @@ def test_evidence_equals_the_textbook_recursion(spark):
         assert got.tolist() == pytest.approx(want, abs=1e-5)
 
 
+def test_scoring_holds_little_beside_the_texts(spark):
+    rows = [(t, label, i % 2) for label, texts in ((0, ORDINARY), (1, TOXIC)) for i, t in enumerate(texts)]
+    weights = toxicity.model_weights(toxicity.count_ngrams(spark.createDataFrame(rows, "text string, label int, half int"))).toArrow()
+    models = toxicity.ClassModels(weights, "both")
+    texts = pa.array(["a vile cat sat " * 1000] * 1000)  # 15 MB
+    one = models.evidence(texts.slice(0, 1)).tolist()
+    tracemalloc.start()
+    found = models.evidence(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes
+    assert found.tolist() == pytest.approx(one * 1000)
+
+
 def test_clashing_columns_missing_values_and_one_class(spark):
     docs = spark.createDataFrame([(i, t, 9, 9) for i, t in enumerate([*ORDINARY, *TOXIC, None])] + [(None, "x", 9, 9)],
                                  "doc_id bigint, text string, label int, half int")
