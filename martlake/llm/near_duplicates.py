@@ -12,11 +12,12 @@ one other, the hub, not with all: the text that shares most buckets, as the
 original of many copies does.
 
 Where a bucket's texts are not all in one class afterwards, most are variants
-less alike than the limit.  Those texts go on to new, exact buckets: texts as
-alike as the limit differ in a fifth of their weight at most, so they share one
-of the rarest shingles that make up more, and each text enters the buckets of
-its own.  There they meet further hubs, until all texts of a bucket that have
-not been a hub are in one class: then any two texts of different classes have met.
+less alike than the limit.  Those texts are searched exactly: sorted from the
+rarest shingle to the most common, two alike texts have their first common
+shingle early, as all weight before it is weight they differ in.  So each text
+enters the buckets of its rarest shingles only, and two texts are compared only
+if the weight that both have left from there on can make them alike.  Variants
+with changes of their own have too little left, and are never compared.
 Equal texts are one text from the start.
 """
 
@@ -40,8 +41,6 @@ ODD = np.uint64(0x100000001B3)
 ODD_INVERSE = np.uint64(pow(0x100000001B3, -1, 2**64))
 POOL = 4096
 RARITY_BITS = 20  # size of the table of shingle counts
-HUBS = 8  # texts that all others of an open bucket are compared with in the second round; each later round has as many times more
-MOST_HUBS = 512
 LINKS_A_TASK = 250_000
 BROADCAST_ROWS = 500_000  # ids of at most this many texts (16 bytes each) are broadcast
 
@@ -196,26 +195,44 @@ def shingle_counts(profiles: DataFrame) -> np.ndarray:
     return out
 
 
+def rare_prefix(packed: bytes, counts: np.ndarray, min_similarity: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """The shingles of ``rarest_shingles``, the text's weight from each of them on, and the weight of the whole text."""
+    keys, weights = unpack(packed)
+    n = counts[(keys >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
+    order = np.lexsort((keys, n))
+    before = np.cumsum(weights[order], dtype=float) - weights[order]
+    total = float(weights.sum(dtype=float))
+    kept = (before <= (1 - min_similarity + 1e-5) * total) & (n[order] > 1)
+    return keys[order[kept]], total - before[kept], total
+
+
 def rarest_shingles(packed: bytes, counts: np.ndarray, min_similarity: float) -> np.ndarray:
     """Of the rarest shingles that exceed the share two alike texts may differ in, those that other texts can hold.
 
     The order, by count and then by hash, is the same for all texts.  If two alike texts had
     none of them in common, they would differ in more than that share.
     """
-    keys, weights = unpack(packed)
-    n = counts[(keys >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
-    order = np.lexsort((keys, n))
-    before = np.cumsum(weights[order], dtype=float) - weights[order]
-    first = order[before <= (1 - min_similarity + 1e-5) * float(weights.sum(dtype=float))]
-    return keys[first[n[first] > 1]]
+    return rare_prefix(packed, counts, min_similarity)[0]
 
 
 def rare_buckets(counts: np.ndarray, profile: Column, min_similarity: float) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def keys(packed: pa.Array) -> pa.Array:
-        return pa.array([rarest_shingles(p.as_py(), counts, min_similarity).view(np.int64) for p in packed], pa.list_(pa.int64()))
+    """The buckets of each text: ``left`` is its weight from the bucket's shingle on, ``share`` its part in what alike texts have in common.
+
+    Texts of the weights x and y are alike if they have at least s / (1 + s) * (x + y) in common.
+    """
+    share = min_similarity / (1 + min_similarity) - 1e-5
 
-    return keys(profile)
+    @F.arrow_udf("array<struct<bucket: bigint, left: double, share: double>>")
+    def found(packed: pa.Array) -> pa.Array:
+        parts = [rare_prefix(p.as_py(), counts, min_similarity) for p in packed]
+        ends = np.cumsum([0] + [len(keys) for keys, _, _ in parts]).astype(np.int32)
+        keys = np.concatenate([np.zeros(0, np.uint64)] + [keys for keys, _, _ in parts]).view(np.int64)
+        left = np.concatenate([np.zeros(0)] + [left for _, left, _ in parts])
+        shares = np.repeat([share * total for _, _, total in parts], np.diff(ends))
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(keys), pa.array(left), pa.array(shares, pa.float64())], ["bucket", "left", "share"]))
+
+    return found(profile)
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -263,6 +280,22 @@ def connect(links: DataFrame, tasks: int) -> DataFrame:
             return classes
 
 
+def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, class) after joining those that ``links`` (a, b) connect."""
+    n = links.count()
+    if not n:
+        return classes
+    merged = connect(links, 1 + n // LINKS_A_TASK).select(F.col("node").alias("class"), F.col("class").alias("joined"))
+    return materialize(classes.join(merged, "class", "left").select("node", F.coalesce("joined", "class").alias("class")), "classes")
+
+
+def alike(pairs: DataFrame, held: DataFrame, min_similarity: float) -> DataFrame:
+    """Those ``pairs`` (a, b) of texts that are at least ``min_similarity`` alike."""
+    judged = pairs.join(held.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a").join(
+        held.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
+    return judged.where(similarities(F.col("x"), F.col("y")) >= min_similarity).drop("x", "y")
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The (node, bucket) rows of buckets with several texts; ``central`` tells how much company a text has in all.
 
@@ -273,6 +306,27 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return materialize(met.join(met.groupBy("node").agg(F.sum("n").alias("central")), "node").drop("n"), "buckets")
 
 
+def pairs_with_hub(member: DataFrame) -> DataFrame:
+    """Every text of a bucket with the bucket's hub."""
+    hubs = member.groupBy("bucket").agg(F.min(F.struct(-F.col("central"), "node")).alias("best")).select("bucket", F.col("best.node").alias("hub"))
+    return member.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
+def pairs_across_classes(member: DataFrame) -> DataFrame:
+    """The pairs of texts of different classes that can be alike, by the buckets of ``rare_buckets``.
+
+    A bucket's largest class is not paired with itself, so many copies beside a few other texts are few pairs.
+    """
+    sizes = member.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    one = member.join(mixed, "bucket").where("class <> largest").alias("one")
+    found = one.join(member.alias("other"), (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.class") != F.col("other.class"))
+                     & (F.least("one.left", "other.left") >= F.col("one.share") + F.col("other.share")))
+    sides = [F.struct(f"{side}.node", f"{side}.class") for side in ("one", "other")]
+    return found.select(F.least(*sides).alias("a"), F.greatest(*sides).alias("b")).distinct().select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: the id, ``class_id`` (the smallest id in its class) and ``class_size``.
 
@@ -295,57 +349,15 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = 0.8, id_colu
     held = materialize(
         rows.join(needed, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
         .select("node", profiles(idf, F.col("text")).alias("profile")), "profiles")
-    member = open_.select("bucket", "node", "central", F.col("node").alias("class"), F.lit(False).alias("used"))
-    tested, slots, exact = None, 1, False
-    while True:
-        # The first hub settles most buckets; those still open get several at once.
-        free = member.where("NOT used")
-        if slots > HUBS:
-            # What is left are texts beside a bucket's largest class. Once each of them was a hub, that class need not be asked.
-            sizes = free.groupBy("bucket", "class").agg(F.count(F.lit(1)).alias("n"))
-            largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class"))["class"].alias("largest"))
-            free = free.join(largest, "bucket").where("class <> largest")
-        slot = F.pmod(F.hash("node"), F.lit(slots))
-        best = F.min(F.struct(-F.col("central"), "node", "class")).alias("best")
-        hubs = free.groupBy("bucket", slot.alias("slot")).agg(best)
-        hubs = materialize(hubs.groupBy("bucket").agg(F.collect_list(F.struct("best.node", "best.class")).alias("hubs")), "hubs")  # at most slots
-        # A text meets all hubs of a bucket in one row; those of its own class have nothing to tell.
-        met = member.join(hubs, "bucket").select(
-            F.struct("node", "class").alias("one"), F.explode(F.filter("hubs", lambda hub: hub["class"] != F.col("class"))).alias("hub"))
-        pairs = met.select(F.least("one", "hub").alias("a"), F.greatest("one", "hub").alias("b")).distinct()
-        pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.class").alias("class_a"), F.col("b.class").alias("class_b"))
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
-        judged = pairs.join(held.select(F.col("node").alias("a"), F.col("profile").alias("x")), "a").join(
-            held.select(F.col("node").alias("b"), F.col("profile").alias("y")), "b")
-        alike = judged.where(similarities(F.col("x"), F.col("y")) >= min_similarity)
-        found = materialize(alike.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "found")
-        n = found.count()
-        renamed = F.col("class")
-        if n:
-            # Only classes that were linked just now are connected anew.
-            merged = materialize(connect(found, 1 + n // LINKS_A_TASK).select(F.col("node").alias("class"), F.col("class").alias("joined")), "merged")
-            renamed = F.coalesce("joined", "class").alias("class")
-            classes = materialize(classes.join(merged, "class", "left").select("node", renamed), "classes")
-            member = member.join(merged, "class", "left")
-        tested = pairs.select("a", "b") if tested is None else tested.unionByName(pairs.select("a", "b"))
-        spent = hubs.select("bucket", F.explode("hubs.node").alias("node"), F.lit(True).alias("now"))
-        member = materialize(member.join(spent, ["bucket", "node"], "left").select(
-            "bucket", "node", "central", renamed, (F.col("used") | F.col("now").isNotNull()).alias("used")), "buckets")
-        # Hubs have met all others of their bucket. Where the rest is in one class, there is no more to tell.
-        mixed = member.where("NOT used").groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        member = materialize(member.join(mixed.select("bucket"), "bucket", "left_semi"), "buckets")
-        if member.isEmpty():
-            break
-        if exact:
-            slots = min(slots * HUBS, MOST_HUBS)
-            continue
-        rest = materialize(held.join(member.where("NOT used").select("node").distinct(), "node"), "profiles")
-        rare = rare_buckets(shingle_counts(rest), F.col("profile"), min_similarity)
-        exact = True
-        member = shared_buckets(materialize(rest.select("node", F.explode(rare).alias("bucket")), "buckets")).join(
-            classes, "node").select("bucket", "node", "central", "class", F.lit(False).alias("used"))
+    classes = merge_classes(classes, materialize(alike(pairs_with_hub(open_), held, min_similarity), "links"))
+    # Where all texts of a bucket are in one class, there is no more to tell.
+    member = open_.join(classes, "node")
+    mixed = member.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("n")).where("low <> high AND n > 2")
+    rest = materialize(held.join(member.join(mixed, "bucket", "left_semi").select("node", "class").distinct(), "node"), "profiles")
+    rare = rare_buckets(shingle_counts(rest), F.col("profile"), min_similarity)
+    member = materialize(rest.select("node", "class", F.inline(rare)), "buckets")
+    found = alike(pairs_across_classes(member), rest, min_similarity).select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+    classes = merge_classes(classes, materialize(found, "links"))
     member = rows.select("id", "node").join(classes, "node", "left").select("id", F.coalesce("class", "node").alias("class"))
     named = member.groupBy("class").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return member.join(named, "class").select(F.col("id").alias(id_column), "class_id", "class_size")

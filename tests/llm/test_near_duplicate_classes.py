@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from martlake.llm import near_duplicates as N
 
@@ -36,6 +37,31 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert got == dict(enumerate(root))
 
 
+def test_variants_below_the_limit_are_compared_a_few_times_each(spark, monkeypatch):
+    rng = random.Random(12)
+    original = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(300):  # made-up variants of one text, six words of each changed, none as alike as the limit
+        text = list(original)
+        for k in rng.sample(range(120), 6):
+            text[k] = f"new{i}x{k}"
+        texts.append(" ".join(text))
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(left, right):
+        @F.arrow_udf("double")
+        def counted(a: pa.Array, b: pa.Array) -> pa.Array:
+            compared.add(len(a))
+            return pa.array([N.similarity(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.float64())
+
+        return counted(left, right)
+
+    monkeypatch.setattr(N, "similarities", counting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in N.near_duplicate_classes(docs).collect()} == {i: i for i in range(300)}
+    assert 0 < compared.value < 12 * len(texts)
+
+
 def test_alike_texts_share_a_rare_shingle():
     rng = np.random.default_rng(4)
     counts = rng.integers(0, 9, 1 << N.RARITY_BITS).astype(np.int32) + 2
