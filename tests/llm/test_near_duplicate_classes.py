@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from martlake.llm import near_duplicates as N
+from martlake.session import materialize
 
 
 def test_classes_equal_those_of_all_pairs(spark):
@@ -41,11 +42,12 @@ def test_variants_below_the_limit_are_compared_a_few_times_each(spark, monkeypat
     rng = random.Random(12)
     original = [f"w{i}" for i in range(120)]
     texts = []
-    for i in range(300):  # made-up variants of one text, six words of each changed, none as alike as the limit
+    for i in range(300):  # made-up variants of one text, three words of each changed, none as alike as the limit
         text = list(original)
-        for k in rng.sample(range(120), 6):
+        for k in rng.sample(range(5, 115, 5), 3):
             text[k] = f"new{i}x{k}"
         texts.append(" ".join(text))
+    texts += [f"other{i}" for i in range(3000)]  # so that the words of the variants are not everyday words
     compared = spark.sparkContext.accumulator(0)
 
     def counting(left, right):
@@ -56,10 +58,13 @@ def test_variants_below_the_limit_are_compared_a_few_times_each(spark, monkeypat
 
         return counted(left, right)
 
+    tables = []
     monkeypatch.setattr(N, "similarities", counting)
+    monkeypatch.setattr(N, "materialize", lambda df, name: tables.append(name) or materialize(df, name))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    assert {r.doc_id: r.class_id for r in N.near_duplicate_classes(docs).collect()} == {i: i for i in range(300)}
-    assert 0 < compared.value < 12 * len(texts)
+    assert {r.doc_id: r.class_id for r in N.near_duplicate_classes(docs).collect()} == {i: i for i in range(3300)}
+    assert 0 < compared.value < 12 * 300
+    assert len(tables) < 12  # every table is a query that Spark's driver keeps the plan of
 
 
 def test_alike_texts_share_a_rare_shingle():
